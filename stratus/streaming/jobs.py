@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
 from stratus import schemas
 from stratus.functions import time as T
@@ -91,7 +92,7 @@ class Ingest:
         return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
     def table(self, spark: SparkSession) -> DataFrame:
-        schema = schemas.OBSERVATION_STORE.add("dt", "string")
+        schema = StructType(schemas.OBSERVATION_STORE.fields + [StructField("dt", StringType(), True)])
         return spark.read.schema(schema).option("basePath", f"{self.out}/table").parquet(f"{self.out}/table")
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
