@@ -7,7 +7,7 @@ explicit null, a number and a number written as text stay distinguishable.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _NUMBER_TYPE = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\([0-9]+,[0-9]+\))$"
@@ -19,6 +19,18 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def with_parsed(df: DataFrame, text: str, name: str) -> DataFrame:
+    """``df`` plus ``name``, the VARIANT parse of column ``text``, parsed once per row.
+
+    The parse is produced by a one-element ``explode``. Projections and
+    filters above refer to the generator's output column, so Catalyst cannot
+    substitute the parse back into each field access (a filter on a derived
+    column would otherwise be pushed below the projection with one parse per
+    reference).
+    """
+    return df.select("*", F.explode(F.array(parse(F.col(text)))).alias(name))
+
+
 def field(v: Column, path: str) -> Column:
     """The VARIANT at ``path`` (``$.a.b``); SQL null when the path is absent."""
     return F.variant_get(v, path, "variant")

@@ -287,20 +287,24 @@ def late_reading_upsert(spark: SparkSession, root: str, late_after_seconds: int
 
 # The lake -------------------------------------------------------------------
 
-def round_tags(classified: DataFrame) -> DataFrame:
-    """``batch_id, round_tag``: each round's UTC tag from its latest landing time."""
+def round_tags(landed: DataFrame) -> DataFrame:
+    """``batch_id, round_tag``: each round's UTC tag from its latest landing time.
+
+    Only ``batch_id`` and ``fetched_at`` are read, and copies of a landing
+    do not change a maximum, so this is a two-column scan and a small
+    aggregate that adaptive execution broadcasts into the join.
+    """
     from stratus.functions import text as X
 
-    return classified.groupBy("batch_id").agg(X.round_tag(F.max("fetched_at")).alias("round_tag"))
+    return landed.groupBy("batch_id").agg(X.round_tag(F.max("fetched_at")).alias("round_tag"))
 
 
 def lake_append(spark: SparkSession, root: str) -> DataFrame:
     """Append every valid observation to a lake, one object per round and partition."""
     out = run_folder(spark, "lake")
-    classified = classified_records(spark, root)
-    rows = lake.to_lake_rows(normalize.observations(classified, "batch_id"), "batch_id")
-    tagged = rows.join(round_tags(classified), "batch_id")
-    lake.write_rounds(tagged, out, f"{out}/_staging")
+    rows = lake.to_lake_rows(valid_observations(spark, root, "batch_id"), "batch_id")
+    tags = round_tags(read(spark, root, "client_records").select("batch_id", "fetched_at"))
+    lake.write_rounds(rows.join(tags, "batch_id"), out, f"{out}/_staging")
     return lake.read(spark, out).drop("object_name")
 
 

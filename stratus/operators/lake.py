@@ -57,6 +57,16 @@ def object_key(source: Column, dt: Column, hour: Column, name: Column) -> Column
     return F.concat(X.lake_folder(source, dt, hour), F.lit("/"), name)
 
 
+def file_tasks(spark: SparkSession) -> int:
+    """Write tasks for a layout with many small objects.
+
+    The shuffle before a partitioned write is given an explicit count, so
+    adaptive execution does not coalesce it by bytes: with small objects the
+    cost is per file, and one coalesced task would write every file alone.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -75,26 +85,30 @@ def write_rounds(rows: DataFrame, root: str, staging: str) -> int:
     spark = rows.sparkSession
     named = rows.withColumn("_object", object_name(F.col("batch_id"), F.col("round_tag")))
     (
-        named.repartition("batch_id", *PARTITIONS)
+        named.repartition(file_tasks(spark), "batch_id", *PARTITIONS)
         .select(*FILE_COLUMNS, *PARTITIONS, "_object")
         .write.mode("overwrite")
         .partitionBy(*PARTITIONS, "_object")
         .parquet(staging)
     )
     fs, jvm = _hadoop_fs(spark, staging)
-    statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{staging}/source=*/dt=*/hour=*/_object=*/*.parquet"))
+    Path = jvm.org.apache.hadoop.fs.Path
+    staged = [str(st.getPath().toString()) for st in fs.globStatus(
+        Path(f"{staging}/source=*/dt=*/hour=*/_object=*/*.parquet")) or []]
+    made: set[str] = set()
     moved = 0
-    for status in statuses or []:
-        src = status.getPath()
-        folder = src.getParent()
-        name = folder.getName().split("=", 1)[1]
-        partition = folder.getParent()
-        hour, dt, source = partition.getName(), partition.getParent().getName(), partition.getParent().getParent().getName()
-        target = jvm.org.apache.hadoop.fs.Path(f"{root}/weather/{source}/{dt}/{hour}/{name}")
-        fs.mkdirs(target.getParent())
-        if fs.exists(target):
+    for src in staged:
+        # .../source=S/dt=D/hour=H/_object=<name>/part-*.parquet
+        parts = src.rsplit("/", 6)
+        source, dt, hour, obj = parts[-5], parts[-4], parts[-3], parts[-2]
+        folder = f"{root}/weather/{source}/{dt}/{hour}"
+        if folder not in made:
+            fs.mkdirs(Path(folder))
+            made.add(folder)
+        target = Path(f"{folder}/{obj.split('=', 1)[1]}")
+        if not fs.rename(Path(src), target):
             fs.delete(target, False)
-        fs.rename(src, target)
+            fs.rename(Path(src), target)
         moved += 1
     fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
     return moved
@@ -184,7 +198,7 @@ def write_partitions(rows: DataFrame, path: str, mode: str = "append") -> None:
     no task holds an unbounded group.
     """
     (
-        rows.repartition(*PARTITIONS)
+        rows.repartition(file_tasks(rows.sparkSession), *PARTITIONS)
         .select(*FILE_COLUMNS, *PARTITIONS)
         .write.mode(mode)
         .partitionBy(*PARTITIONS)

@@ -111,7 +111,7 @@ def classify(records: DataFrame, zone: str = T.DEFAULT_ZONE) -> DataFrame:
         is_wapi, F.coalesce(_number(doc, "wind_kph"), F.lit(0.0)) / F.lit(3.6)
     ).otherwise(_number(doc, "wind_speed"))
     obs_time = F.when(is_wapi, _weatherapi_time(doc, zone)).otherwise(_openweathermap_time(doc))
-    parsed = records.withColumn("_doc", J.parse(F.col("record")))
+    parsed = J.with_parsed(records, "record", "_doc")
     return parsed.select(
         *[c for c in records.columns],
         _reason(source, F.col("record"), doc, zone).alias("reason"),

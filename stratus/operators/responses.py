@@ -38,8 +38,7 @@ def classify(responses: DataFrame) -> DataFrame:
     """Responses with ``reason`` (null when an event can be published) and the
     parsed body as ``_doc``."""
     body, status = F.col("body"), F.col("status")
-    doc = J.parse(body)
-    parsed = responses.withColumn("_doc", doc)
+    parsed = J.with_parsed(responses, "body", "_doc")
     d = F.col("_doc")
     is_object = _is_object_text(body, d)
     empty = F.coalesce(F.size(J.object_keys(body)) == 0, F.lit(False))
@@ -156,8 +155,7 @@ def summary_lines(responses: DataFrame) -> DataFrame:
     non-empty ``weather`` array get no row.
     """
     newest = newest_per(usable_for_snapshot(responses), F.col("request_city"), "_city").drop("_city")
-    d = J.parse(F.col("body"))
-    with_doc = newest.withColumn("_doc", d)
+    with_doc = J.with_parsed(newest, "body", "_doc")
     doc = F.col("_doc")
     weather = F.try_variant_get(doc, "$.weather", "array<variant>")
     ok = J.is_object(J.field_kind(doc, "$.main")) & (F.coalesce(F.size(weather), F.lit(0)) > 0)

@@ -19,17 +19,14 @@ from stratus.operators.responses import EVENT_TOPIC, RAW_TOPIC
 DAY_SECONDS = 86400
 
 
-def _decoded_object(value: Column) -> tuple[Column, Column]:
-    """(text, doc) of a message value; doc is null unless the value is a JSON object."""
-    text = F.when(F.is_valid_utf8(value.cast("string")), value.cast("string"))
-    doc = J.parse(text)
-    return text, F.when(doc.isNotNull() & F.ltrim(text).startswith("{"), doc)
-
-
 def with_doc(messages: DataFrame, topic: str) -> DataFrame:
-    """Messages of ``topic`` with ``_doc``, the parsed object (null when undecodable)."""
-    _, doc = _decoded_object(F.col("value"))
-    return messages.where(F.col("topic") == F.lit(topic)).withColumn("_doc", doc)
+    """Messages of ``topic`` with ``_doc``, the parsed object (null when the
+    value is not valid UTF-8 holding one JSON object)."""
+    text = F.when(F.is_valid_utf8(F.col("value").cast("string")), F.col("value").cast("string"))
+    of_topic = messages.where(F.col("topic") == F.lit(topic)).withColumn("_text", text)
+    parsed = J.with_parsed(of_topic, "_text", "_any")
+    is_object = F.col("_any").isNotNull() & F.ltrim(F.col("_text")).startswith("{")
+    return parsed.withColumn("_doc", F.when(is_object, F.col("_any"))).drop("_text", "_any")
 
 
 def decode_events(messages: DataFrame, zone: str = T.DEFAULT_ZONE) -> DataFrame:

@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from stratus.operators.keyed import join_on_key
 
@@ -42,7 +43,7 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def indented(body: pd.Series) -> pd.Series:
     """JSON text re-printed with two-space indentation, every field kept.
 
