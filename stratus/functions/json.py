@@ -72,6 +72,16 @@ def is_null(kind_name: Column) -> Column:
     return kind_name == F.lit("VOID")
 
 
+def written_as_integer(text: Column, path: str) -> Column:
+    """True when the JSON number at ``path`` of ``text`` is written without a
+    fraction or exponent (``30``, not ``30.0`` or ``3e1``).
+
+    VARIANT stores ``30.0`` with scale 0, so its type cannot tell the two
+    apart; the token text can.
+    """
+    return ~F.get_json_object(text, path).rlike("[.eE]")
+
+
 def number_or_null(v: Column, path: str) -> Column:
     """The value at ``path`` as a double when it is a JSON number, else null."""
     return F.when(is_number(field_kind(v, path)), F.try_variant_get(v, path, "double"))

@@ -72,7 +72,7 @@ def python_number(x: Column) -> Column:
         F.when(x.isNull(), F.lit("None"))
         .when(F.isnan(x), F.lit("nan"))
         .when(magnitude == F.lit(float("inf")), F.when(x > 0, F.lit("inf")).otherwise(F.lit("-inf")))
-        .when(x == F.lit(0.0), F.when(F.lit(1.0) / x < 0, F.lit("-0.0")).otherwise(F.lit("0.0")))
+        .when(x == F.lit(0.0), F.when(java.startswith("-"), F.lit("-0.0")).otherwise(F.lit("0.0")))
         .when((magnitude < F.lit(1e-4)) | (magnitude >= F.lit(1e16)), scientific)
         .otherwise(fixed)
     )

@@ -85,7 +85,8 @@ def _weatherapi_time(doc: Column, zone: str) -> Column:
 def _openweathermap_time(doc: Column) -> Column:
     """Integer epoch seconds ``dt`` as a UTC instant; null when not an integer in range."""
     kind = J.field_kind(doc, "$.dt")
-    seconds = F.when(J.is_integer(kind), F.try_variant_get(doc, "$.dt", "bigint"))
+    integer = J.is_integer(kind) & J.written_as_integer(F.col("record"), "$.dt")
+    seconds = F.when(integer, F.try_variant_get(doc, "$.dt", "bigint"))
     return T.epoch_seconds_to_utc(seconds)
 
 

@@ -136,12 +136,14 @@ def snapshots(responses: DataFrame) -> DataFrame:
 
 
 def _printed(doc: Column, path: str) -> Column:
-    """A JSON value printed as the ``print`` of the decoded value would print it."""
+    """A JSON value printed as the ``print`` of the decoded value would print it:
+    integers as written, other numbers as the shortest round-trip float text."""
     kind = J.field_kind(doc, path)
     number = F.try_variant_get(doc, path, "double")
+    integer = J.is_integer(kind) & J.written_as_integer(F.col("body"), path)
     return (
         F.when(kind.isNull() | J.is_null(kind), F.lit("None"))
-        .when(J.is_integer(kind), F.try_variant_get(doc, path, "decimal(38,0)").cast("string"))
+        .when(integer, F.try_variant_get(doc, path, "decimal(38,0)").cast("string"))
         .when(J.is_number(kind), X.python_number(number))
         .when(J.is_string(kind), F.try_variant_get(doc, path, "string"))
         .otherwise(F.to_json(J.field(doc, path)))

@@ -85,7 +85,8 @@ def decode_payloads(messages: DataFrame) -> DataFrame:
     """Whole-payload messages as typed current-weather rows."""
     d = F.col("_doc")
     dt_kind = J.field_kind(d, "$.dt")
-    seconds = F.when(J.is_integer(dt_kind), F.try_variant_get(d, "$.dt", "bigint"))
+    integer = J.is_integer(dt_kind) & J.written_as_integer(F.col("value").cast("string"), "$.dt")
+    seconds = F.when(integer, F.try_variant_get(d, "$.dt", "bigint"))
     return (
         with_doc(messages, RAW_TOPIC)
         .where(d.isNotNull())
