@@ -35,7 +35,26 @@ def classified_records(spark: SparkSession, root: str, zone: str = T.DEFAULT_ZON
 
 
 def valid_observations(spark: SparkSession, root: str, *extra: str) -> DataFrame:
-    return normalize.observations(classified_records(spark, root), *extra)
+    """Valid observations (with ``seq`` and ``extra`` columns), one per landing.
+
+    Records are classified before copies are removed: classification is a
+    narrow step, and removing copies afterwards shuffles only the projected
+    observation, not the whole record text. Copies classify identically, so
+    the result is the same.
+    """
+    classified = normalize.classify(read(spark, root, "client_records"))
+    return once_per_seq(normalize.observations(classified, *extra))
+
+
+def landing_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """One small row per landing: who, when, and why it was rejected (null if valid)."""
+    classified = normalize.classify(read(spark, root, "client_records"))
+    return once_per_seq(
+        classified.select(
+            "seq", "batch_id", "source", "request_city", "fetched_at", "reason",
+            F.col("record").isNull().alias("fetch_error"),
+        )
+    )
 
 
 def normalise_observations(spark: SparkSession, root: str) -> DataFrame:
@@ -93,7 +112,7 @@ def reading_revision_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def poll_success_rate(spark: SparkSession, root: str) -> DataFrame:
-    return monitoring.poll_success(classified_records(spark, root))
+    return monitoring.poll_success(landing_outcomes(spark, root))
 
 
 def record_key_drift(spark: SparkSession, root: str) -> DataFrame:
@@ -159,7 +178,7 @@ def poller_config_validation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def request_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return monitoring.coverage(poll_request_table(spark, root), classified_records(spark, root))
+    return monitoring.coverage(poll_request_table(spark, root), landing_outcomes(spark, root))
 
 
 # The keyed observation table ------------------------------------------------
@@ -250,9 +269,11 @@ def observation_change_log(spark: SparkSession, root: str) -> DataFrame:
 
 def cycle_report(spark: SparkSession, root: str) -> DataFrame:
     """Per polling round: inserted, modified and attempted upserts and lake files."""
-    classified = classified_records(spark, root)
-    rounds = classified.groupBy("batch_id").agg(F.min("fetched_at").alias("started_at"))
-    applied = keyed.with_predecessor(_store(spark, root), normalize.observations(classified, "batch_id"))
+    # Round start times come from a two-column scan: copies of a landing do
+    # not change a minimum, so no record needs to be parsed for them.
+    landed = read(spark, root, "client_records").select("batch_id", "fetched_at")
+    rounds = landed.groupBy("batch_id").agg(F.min("fetched_at").alias("started_at"))
+    applied = keyed.with_predecessor(_store(spark, root), valid_observations(spark, root, "batch_id"))
     modified = F.size(keyed.changed_columns("old_", keyed.VALUES)) > 0
     counts = applied.groupBy("batch_id").agg(
         F.count_if(~F.col("has_predecessor")).alias("upserted"),
@@ -368,12 +389,18 @@ def _responses(spark: SparkSession, root: str) -> DataFrame:
     return once_per_seq(read(spark, root, "owm_responses"))
 
 
-def response_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return responses.rejects(responses.classify(_responses(spark, root)))
+def http_status_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Responses per requested city and status; bodies are reduced to an
+    emptiness flag before copies are removed, so no body is shuffled."""
+    landed = read(spark, root, "owm_responses").select(
+        "seq", "request_city", "status", "fetched_at",
+        (F.col("body").isNull() | (F.col("body") == "")).alias("empty"),
+    )
+    return responses.status_summary(once_per_seq(landed))
 
 
-def http_status_summary(spark: SparkSession, root: str) -> DataFrame:
-    return responses.status_summary(_responses(spark, root))
+def response_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return responses.rejects(responses.classify(_responses(spark, root)))
 
 
 def compact_event_batch_export(

@@ -171,8 +171,11 @@ def summary_lines(responses: DataFrame) -> DataFrame:
 
 
 def status_summary(responses: DataFrame) -> DataFrame:
-    """Responses per requested city and status; a null status is its own group."""
-    empty = F.col("body").isNull() | (F.col("body") == "")
+    """Responses per requested city and status; a null status is its own group.
+
+    ``responses`` carries ``empty``, true when the body is null or empty.
+    """
+    empty = F.col("empty")
     return responses.groupBy("request_city", "status").agg(
         F.count(F.lit(1)).alias("responses"),
         F.count_if(empty).alias("empty_body"),

@@ -6,7 +6,7 @@ counts once (callers pass frames through ``once_per_seq``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus import schemas
@@ -14,6 +14,15 @@ from stratus.functions import time as T
 from stratus.plans.sequences import consecutive_pairs
 
 
+def _json_object(text: Column) -> Column:
+    """Text that parses as one JSON object with unique keys.
+
+    Checked before decoding as a string map, which would fail on a repeated
+    key instead of skipping the record.
+    """
+    return F.ltrim(text).startswith("{") & F.try_parse_json(text).isNotNull()
+
+
 def sentinel_values(obs: DataFrame) -> DataFrame:
     """Implausible or missing measurements per provider and requested city; nothing dropped."""
     c = F.col
@@ -104,7 +113,7 @@ def poll_success(classified: DataFrame) -> DataFrame:
     agg = classified.groupBy("source", "request_city", F.to_date("fetched_at").alias("day")).agg(
         F.count(F.lit(1)).alias("landings"),
         F.count_if(valid).alias("valid"),
-        F.count_if(F.col("record").isNull()).alias("fetch_errors"),
+        F.count_if(F.col("fetch_error")).alias("fetch_errors"),
     )
     return agg.select(
         "source", "request_city", "day", "landings", "valid", "fetch_errors",
@@ -121,7 +130,7 @@ def key_drift(records: DataFrame) -> DataFrame:
     key of a provider is reported even when no record holds it.
     """
     doc = F.from_json(F.col("record"), "map<string,string>")
-    objects = records.where(F.ltrim(F.col("record")).startswith("{")).select(
+    objects = records.where(_json_object(F.col("record"))).select(
         "seq", "source", doc.alias("_m")
     ).where(F.col("_m").isNotNull())
     totals = objects.groupBy("source").agg(F.count(F.lit(1)).alias("_records"))
@@ -157,12 +166,12 @@ def key_drift(records: DataFrame) -> DataFrame:
 def raw_inventory(obs: DataFrame) -> DataFrame:
     """Top-level and one-level-down paths inside ``raw`` per provider, with share."""
     m = F.from_json(F.col("raw"), "map<string,string>")
-    objects = obs.where(F.ltrim(F.col("raw")).startswith("{")).select("seq", "source", m.alias("_m")).where(
+    objects = obs.where(_json_object(F.col("raw"))).select("seq", "source", m.alias("_m")).where(
         F.col("_m").isNotNull()
     )
     totals = objects.groupBy("source").agg(F.count(F.lit(1)).alias("_n"))
     top = objects.select("seq", "source", F.explode("_m").alias("_k", "_v"))
-    sub_map = F.when(F.ltrim(F.col("_v")).startswith("{"), F.from_json(F.col("_v"), "map<string,string>"))
+    sub_map = F.when(_json_object(F.col("_v")), F.from_json(F.col("_v"), "map<string,string>"))
     nested = top.select("seq", "source", "_k", F.explode_outer(F.map_keys(sub_map)).alias("_s")).where(
         F.col("_s").isNotNull()
     )
