@@ -48,7 +48,7 @@ def request_table(city_lists: DataFrame, base_url: str = X.DEFAULT_BASE_URL) ->
 
 
 def validate(city_lists: DataFrame, known_zones: DataFrame) -> DataFrame:
-    """One verdict per configuration: kept cities, zone and period checks.
+    """One check result per configuration: kept cities, zone and period checks.
 
     ``known_zones`` holds one ``zone`` column with the valid zone names; it
     is small and fixed-size, so it is broadcast.
