@@ -27,7 +27,7 @@ from stratus.llm.graph import components
 from stratus.llm.tables import small, written
 
 #: Rounds that link texts to hubs before all pairs that are left are compared.
-HUB_ROUNDS = 3
+HUB_ROUNDS = 2
 
 #: Frequent n-grams whose counts are known to all tasks when n-grams are ordered; the others count as rare.
 #: This bounds the table sent to them. It changes how many pairs meet, never the result.
@@ -49,8 +49,22 @@ def set_name(found: np.ndarray) -> int:
     return int(words.runs(folded, 3).view(np.int64)[0])
 
 
+def sketch(found: np.ndarray) -> np.ndarray:
+    """How many of a set's n-grams fall into each of some equal ranges of hashes, about four in each."""
+    bits = max(4, (len(found) // 4).bit_length())
+    return np.minimum(np.bincount((found >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits), 255).astype(np.uint8)
+
+
+def most_shared(x: np.ndarray, y: np.ndarray) -> int:
+    """An upper bound of what two sets share: in each range, no more than the smaller side has."""
+    x, y = (v.astype(np.int64).reshape(min(len(x), len(y)), -1) for v in (x, y))
+    shared = np.minimum(x.sum(axis=1), y.sum(axis=1))
+    full = (x == 255).any(axis=1) & (y == 255).any(axis=1)  # a full counter may stand for more
+    return 1 << 62 if full.any() else int(shared.sum())
+
+
 def _sets(n: int):
-    """Each text's set by name and size; at the end of a batch, the n-grams that many of its texts have."""
+    """Each text's set by name, size and sketch; at the end of a batch, the n-grams that many of its texts have."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -60,10 +74,9 @@ def _sets(n: int):
             often = count >= max(4, len(found) // 500)
             tail = [{"gram": int(g), "count": int(c)} for g, c in zip(gram[often].view(np.int64), count[often])]
             kind = pa.list_(pa.struct([("gram", pa.int64()), ("count", pa.int64())]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([*b.column("key").to_pylist(), None], pa.int64()), pa.array([*names, None], pa.int64()), pa.array([*map(len, found), None], pa.int32()), pa.array([None] * len(found) + [tail], kind)],
-                ["key", "node", "size", "often"],
-            )
+            sketches = pa.array([*(sketch(f).tobytes() for f in found), None], pa.binary())
+            columns = [pa.array([*b.column("key").to_pylist(), None], pa.int64()), pa.array([*names, None], pa.int64()), pa.array([*map(len, found), None], pa.int32()), sketches]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array([None] * len(found) + [tail], kind)], ["key", "node", "size", "sketch", "often"])
 
     return run
 
@@ -92,27 +105,23 @@ def _prefixes(n: int, percent: int, frequent):
     return run
 
 
-def _compare(percent: int):
-    """The pairs whose sets are similar enough."""
-    pivots = (np.arange(1, 16, dtype=np.uint64) << np.uint64(60)).astype(np.uint64)
-
-    def similar(x: np.ndarray, y: np.ndarray) -> bool:
-        need = percent * (len(x) + len(y))  # of (100 + percent) * overlap
-        # suffix filter: between two pivots, no more can be shared than the smaller side has
-        ranges = [np.diff(np.searchsorted(v, pivots), prepend=0, append=len(v)) for v in (x, y)]
-        if (100 + percent) * np.minimum(*ranges).sum() < need:
-            return False
-        return (100 + percent) * len(np.intersect1d(x, y, assume_unique=True)) >= need
+def _compare(percent: int, dtype: type, shared):
+    """The pairs `a`, `b` for which `shared(x, y)` is enough for the similarity; sizes are `a_size` and `b_size`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            left, right = ([np.frombuffer(v.as_buffer(), np.uint64) for v in b.column(c)] for c in ("x", "y"))
-            keep = pa.array([similar(x, y) for x, y in zip(left, right)], pa.bool_())
-            yield b.select(["a", "b"]).filter(keep)
+            left, right = ([np.frombuffer(v.as_buffer(), dtype) for v in b.column(c)] for c in ("x", "y"))
+            sizes = b.column("a_size").to_numpy() + b.column("b_size").to_numpy()
+            keep = pa.array([(100 + percent) * shared(x, y) >= percent * size for x, y, size in zip(left, right, sizes)], pa.bool_())
+            yield b.select(["a", "b", "a_size", "b_size"]).filter(keep)
 
     return run
 
 
+def _shared(x: np.ndarray, y: np.ndarray) -> int:
+    return len(np.intersect1d(x, y, assume_unique=True))
+
+
 def similar_groups(df: DataFrame, n: int = 5, percent: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Link texts whose sets of n-word shingles overlap by `percent` or more, and group what is linked.
 
@@ -123,7 +132,7 @@ def similar_groups(df: DataFrame, n: int = 5, percent: int = 75, id_col: str = "
     by their own text. Shingles and sets are compared by 64-bit hashes.
     """
     texts = df.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).withColumn("key", F.xxhash64("id", "text"))
-    read = written(texts.select("key", "text").mapInArrow(_sets(n), "key long, node long, size int, often array<struct<gram:long,count:long>>"), "shingle-sets")
+    read = written(texts.select("key", "text").mapInArrow(_sets(n), "key long, node long, size int, sketch binary, often array<struct<gram:long,count:long>>"), "shingle-sets")
     sets = read.where("often is null").select("key", "node", "size")
 
     often = read.where("often is not null").select(F.inline("often")).groupBy("gram").agg(F.sum("count").alias("count"))
@@ -136,17 +145,25 @@ def similar_groups(df: DataFrame, n: int = 5, percent: int = 75, id_col: str = "
     met = prefixes.withColumns({"least": F.min("node").over(meeting), "most": F.max("node").over(meeting)}).where("least < most or part >= 0")
     met = written(met.drop("least", "most").distinct(), "meeting-prefixes")
 
-    sources = sets.where("node is not null").groupBy("node").agg(F.min("key").alias("key"))
+    sources = read.where("node is not null").groupBy("node").agg(F.min("key").alias("key"), F.first("size").cast("long").alias("size"), F.first("sketch").alias("sketch"))
+    sources = written(sources, "distinct-sets")
 
     def links(pairs: DataFrame) -> DataFrame:
-        """The similar ones of distinct pairs `a`, `b`; their sets are made anew from one text each."""
-        pairs = written(pairs, "pairs")
+        """The similar ones of distinct pairs `a`, `b`.
+
+        The suffix filter compares sketches, a fraction of the sets' size. Only
+        for pairs that pass it are the sets made, anew from one text each.
+        """
+        kept = "a long, b long, a_size long, b_size long"
+        sketches = sources.select("node", "size", "sketch")
+        pairs = pairs.join(sketches.toDF("a", "a_size", "x"), "a").join(sketches.toDF("b", "b_size", "y"), "b")
+        pairs = written(pairs.mapInArrow(_compare(percent, np.uint8, most_shared), kept), "pairs")
         nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        chosen = small(written(sources.join(nodes, "node"), "compared"))
+        chosen = small(written(sources.select("node", "key").join(nodes, "node"), "compared"))
         hashed = F.pandas_udf(lambda s: s.map(lambda t: grams(t, n).tobytes()), "binary")
         full = written(texts.join(chosen, "key").select("node", hashed("text").alias("grams")), "compared-sets")
         both = pairs.join(full.toDF("a", "x"), "a").join(full.toDF("b", "y"), "b")
-        return written(both.mapInArrow(_compare(percent), "a long, b long"), "links")
+        return written(both.mapInArrow(_compare(percent, np.uint64, _shared), kept).select("a", "b"), "links")
 
     def may_link(x: str, y: str) -> F.Column:
         """Length filter, and positional filter: what can still be shared from this n-gram's places on."""
