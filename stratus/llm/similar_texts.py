@@ -26,12 +26,16 @@ from stratus.llm import words
 from stratus.llm.graph import components
 from stratus.llm.tables import small, written
 
-#: Rounds that link texts to hubs before all pairs that are left are compared.
-HUB_ROUNDS = 2
+#: Rounds that link texts to hubs before all pairs that are left are compared: one at least, and at most so many.
+HUB_ROUNDS = 3
+#: Pairs left for each n-gram place at which the hub rounds end.
+PAIRS_LEFT = 2
+#: Hubs that a text tries in a round at most.
+PARTNERS = 4
 
 #: Frequent n-grams whose counts are known to all tasks when n-grams are ordered; the others count as rare.
-#: This bounds the table sent to them. It changes how many pairs meet, never the result.
-FREQUENT = 65_536
+#: This bounds the table sent to them to 8 MB. It changes how many pairs meet, never the result.
+FREQUENT = 500_000
 
 #: Texts that share one n-gram are divided into parts of about this many.
 PART = 2_000
@@ -64,14 +68,14 @@ def most_shared(x: np.ndarray, y: np.ndarray) -> int:
 
 
 def _sets(n: int):
-    """Each text's set by name, size and sketch; at the end of a batch, the n-grams that many of its texts have."""
+    """Each text's set by name, size and sketch; at the end of a batch, the n-grams that several of its texts have."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             found = [grams(t.as_py(), n) for t in b.column("text")]
             names = [set_name(f) if len(f) else None for f in found]
             gram, count = np.unique(np.concatenate([*found, np.empty(0, np.uint64)]), return_counts=True)
-            often = count >= max(4, len(found) // 500)
+            often = count > 1
             tail = [{"gram": int(g), "count": int(c)} for g, c in zip(gram[often].view(np.int64), count[often])]
             kind = pa.list_(pa.struct([("gram", pa.int64()), ("count", pa.int64())]))
             sketches = pa.array([*(sketch(f).tobytes() for f in found), None], pa.binary())
@@ -171,36 +175,30 @@ def similar_groups(df: DataFrame, n: int = 5, percent: int = 75, id_col: str = "
         most = F.least(place, there) + F.least(size - place, other - there)
         return (100 * F.least(size, other) >= percent * F.greatest(size, other)) & ((100 + percent) * most >= percent * (size + other))
 
-    found, labels = None, None
-    row = F.struct("node", "size", "place", "group").alias("row")
-
-    def grouped() -> DataFrame:
-        """The meeting n-grams, with the group that each text belongs to so far."""
-        if labels is None:
-            return met.withColumn("group", F.col("node"))
-        return met.join(labels, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
-
-    for number in range(HUB_ROUNDS):
-        rows = grouped().select("gram", "part", row)
-        draw = F.struct(F.xxhash64("row.node", F.lit(number)).alias("draw"), "row")
-        hubs = rows.groupBy("gram", "part").agg(F.min(draw)["row"].alias("hub"))
-        # the parts of a very frequent n-gram are linked by a hub of their hubs
-        parts = hubs.where("part >= 0").select("gram", F.col("hub").alias("row"))
-        over = parts.groupBy("gram").agg(F.min(draw)["row"].alias("hub"))
-        pairs = rows.join(hubs, ["gram", "part"]).select("row", "hub").unionByName(parts.join(over, "gram").select("row", "hub"))
-        pairs = pairs.where((F.col("row.group") != F.col("hub.group")) & may_link("row", "hub"))
-        counted = pairs.groupBy(F.col("row.node").alias("a"), F.col("hub.node").alias("b")).count()
-        new = links(counted.groupBy("a").agg(F.max(F.struct("count", "b"))["b"].alias("b")))
+    row, found, labels = F.struct("node", "size", "place", "group").alias("row"), None, None
+    for number in range(HUB_ROUNDS + 1):
+        rows = met.withColumn("group", F.col("node"))
+        if labels is not None:
+            rows = met.join(labels, "node", "left").withColumn("group", F.coalesce("component", "node"))
+        rows = rows.select("gram", row)
+        sizes = rows.groupBy("gram", F.col("row.group").alias("group")).agg(F.count(F.lit(1)).alias("count"))
+        per = sizes.groupBy("gram").agg(F.max(F.struct("count", "group"))["group"].alias("largest"), F.sum("count").alias("texts"), F.count(F.lit(1)).alias("groups"))
+        rows = written(rows.join(per.where("groups > 1").drop("groups"), "gram"), "open-prefixes")
+        outside, inside = rows.where("row.group <> largest").select("gram", F.col("row").alias("one")), rows.where("row.group = largest")
+        left = rows.agg(F.count(F.lit(1)), F.sum(F.when(F.col("row.group") != F.col("largest"), F.col("texts")))).first()
+        if number == HUB_ROUNDS or number and (left[1] or 0) <= PAIRS_LEFT * left[0]:
+            break
+        # texts outside an n-gram's largest group try a hub, drawn from that group anew each round
+        hubs = inside.groupBy("gram").agg(F.min(F.struct(F.xxhash64("row.node", F.lit(number)).alias("draw"), "row"))["row"].alias("hub"))
+        tried = outside.join(hubs, "gram").where(may_link("one", "hub")).groupBy(F.col("one.node").alias("a"), F.col("hub.node").alias("b")).count()
+        best = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("count")).alias("count"), "b"))), 1, PARTNERS)
+        new = links(tried.groupBy("a").agg(best.alias("best")).select("a", F.explode("best.b").alias("b")))
         found = new if found is None else found.unionByName(new)
         labels = written(components(found), "groups")
 
-    rows = grouped().select("gram", row)
-    sizes = rows.groupBy("gram", F.col("row.group").alias("group")).agg(F.count(F.lit(1)).alias("count"))
-    largest = sizes.groupBy("gram").agg(F.max(F.struct("count", "group"))["group"].alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1").drop("groups")
-    rows = written(rows.join(largest, "gram"), "open-prefixes")
-    # pairs between groups: who is outside an n-gram's largest group meets all others there
-    outside = rows.where("row.group <> largest").select("gram", F.col("row").alias("one"))
-    pairs = outside.join(rows, "gram").where((F.col("one.group") != F.col("row.group")) & ((F.col("row.group") == F.col("largest")) | (F.col("one.node") < F.col("row.node"))) & may_link("one", "row"))
+    # every pair left: who is outside an n-gram's largest group meets all others there
+    once = (F.col("row.group") == F.col("largest")) | (F.col("one.node") < F.col("row.node"))
+    pairs = outside.join(rows, "gram").where((F.col("one.group") != F.col("row.group")) & once & may_link("one", "row"))
     rest = links(pairs.select(F.least("one.node", "row.node").alias("a"), F.greatest("one.node", "row.node").alias("b")).distinct())
     labels = written(components(found.unionByName(rest)), "groups")
 
