@@ -14,13 +14,14 @@ _NUMBER_TYPE = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\([0-9]+,[0-9
 _INTEGER_TYPE = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\([0-9]+,0\))$"
 
 
-def parse(text: Column) -> Column:
-    """JSON text as a VARIANT; null when the text is not valid JSON."""
-    return F.try_parse_json(text)
-
-
 def with_parsed(df: DataFrame, text: str, name: str) -> DataFrame:
-    """``df`` plus ``name``, the VARIANT parse of column ``text``, parsed once per row.
+    """``df`` plus ``name``, the JSON object in column ``text`` as a VARIANT, parsed once per row.
+
+    It is null unless the whole text is one JSON object. White space around
+    it is fine, and of a repeated key the last value counts. The parser itself
+    stops at the end of the first value and ignores what follows, so the text
+    is parsed inside brackets: text after the object then breaks the array or
+    adds to it.
 
     The parse is produced by a one-element ``explode``. Projections and
     filters above refer to the generator's output column, so Catalyst cannot
@@ -28,7 +29,12 @@ def with_parsed(df: DataFrame, text: str, name: str) -> DataFrame:
     column would otherwise be pushed below the projection with one parse per
     reference).
     """
-    return df.select("*", F.explode(F.array(parse(F.col(text)))).alias(name))
+    bare = F.btrim(F.col(text), F.lit(" \t\r\n"))
+    braced = bare.startswith("{") & bare.endswith("}")
+    whole = F.when(braced, F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("]"))))
+    array = df.select("*", F.explode(F.array(whole)).alias("_array"))
+    alone = F.when(field(F.col("_array"), "$[1]").isNull(), field(F.col("_array"), "$[0]"))
+    return array.select("*", F.explode(F.array(alone)).alias(name)).drop("_array")
 
 
 def field(v: Column, path: str) -> Column:
@@ -48,6 +54,11 @@ def field_kind(v: Column, path: str) -> Column:
     return kind(field(v, path))
 
 
+def members(v: Column) -> Column:
+    """The members of a JSON object as a map of VARIANTs; null for other values."""
+    return F.when(is_object(kind(v)), F.try_variant_get(v, "$", "map<string,variant>"))
+
+
 def is_object(kind_name: Column) -> Column:
     return kind_name.startswith("OBJECT")
 

@@ -46,6 +46,15 @@ def valid_observations(spark: SparkSession, root: str, *extra: str) -> DataFrame
     return once_per_seq(normalize.observations(classified, *extra))
 
 
+def readings(spark: SparkSession, root: str, *extra: str) -> DataFrame:
+    """Valid observations without the provider's whole response, which no report over them needs.
+
+    It is by far the largest column, and is left out before copies are removed.
+    """
+    classified = normalize.classify(read(spark, root, "client_records"))
+    return once_per_seq(normalize.observations(classified, *extra).drop("raw"))
+
+
 def landing_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """One small row per landing: who, when, and why it was rejected (null if valid)."""
     classified = normalize.classify(read(spark, root, "client_records"))
@@ -63,8 +72,11 @@ def normalise_observations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def record_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Every landed client record that cannot become an observation, with one reason."""
-    return normalize.rejects(classified_records(spark, root))
+    """Every landed client record that cannot become an observation, with one reason.
+
+    The reject table is written next to the accepted rows, and read back.
+    """
+    return normalise_with_rejects(spark, root)[1]
 
 
 def normalise_with_rejects(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -88,27 +100,27 @@ def unique_key_dedupe(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sentinel_value_report(spark: SparkSession, root: str) -> DataFrame:
-    return monitoring.sentinel_values(valid_observations(spark, root, "request_city"))
+    return monitoring.sentinel_values(readings(spark, root, "request_city"))
 
 
 def city_name_variants(spark: SparkSession, root: str) -> DataFrame:
-    return monitoring.name_variants(valid_observations(spark, root, "request_city"))
+    return monitoring.name_variants(readings(spark, root, "request_city"))
 
 
 def ingest_latency_stats(spark: SparkSession, root: str) -> DataFrame:
-    return monitoring.latency_stats(valid_observations(spark, root))
+    return monitoring.latency_stats(readings(spark, root))
 
 
 def ingest_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return monitoring.latency_quantiles(valid_observations(spark, root))
+    return monitoring.latency_quantiles(readings(spark, root))
 
 
 def distinct_keys_per_day_approx(spark: SparkSession, root: str) -> DataFrame:
-    return monitoring.distinct_keys_approx(valid_observations(spark, root))
+    return monitoring.distinct_keys_approx(readings(spark, root))
 
 
 def reading_revision_report(spark: SparkSession, root: str) -> DataFrame:
-    return monitoring.reading_revisions(valid_observations(spark, root))
+    return monitoring.reading_revisions(readings(spark, root))
 
 
 def poll_success_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -124,7 +136,7 @@ def raw_key_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_gap_windows(spark: SparkSession, root: str, threshold: int = 1800) -> DataFrame:
-    return monitoring.feed_gaps(valid_observations(spark, root, "request_city"), threshold)
+    return monitoring.feed_gaps(readings(spark, root, "request_city"), threshold)
 
 
 def duplicate_landing_report(spark: SparkSession, root: str) -> DataFrame:
@@ -323,7 +335,7 @@ def round_tags(landed: DataFrame) -> DataFrame:
 def lake_append(spark: SparkSession, root: str) -> DataFrame:
     """Append every valid observation to a lake, one object per round and partition."""
     out = run_folder(spark, "lake")
-    rows = lake.to_lake_rows(valid_observations(spark, root, "batch_id"), "batch_id")
+    rows = lake.to_lake_rows(valid_observations(spark, root, "batch_id"), "batch_id", "seq")
     tags = round_tags(read(spark, root, "client_records").select("batch_id", "fetched_at"))
     lake.write_rounds(rows.join(tags, "batch_id"), out, f"{out}/_staging")
     return lake.read(spark, out).drop("object_name")
@@ -421,7 +433,7 @@ def compact_event_batch_export(
 def export(events: DataFrame, path: str) -> None:
     """Write compact events as JSON lines partitioned by ``day``, replacing only the days present."""
     (
-        events.repartition("day")
+        events.hint("rebalance", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("ignoreNullFields", "false")
@@ -447,7 +459,7 @@ def city_snapshot_run_once(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "snapshots")
     snaps = responses.snapshots(_responses(spark, root))
     sinks.write_snapshots(snaps, out)
-    return sinks.read_snapshots(spark, out)
+    return sinks.read_snapshots(spark, out).drop("seq")
 
 
 def city_summary_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -487,7 +499,3 @@ def event_store_asof_match(spark: SparkSession, root: str) -> DataFrame:
     events = topics.decode_events(_messages(spark, root)).where(F.col("city").isNotNull())
     obs = _store(spark, root).where(F.col("source") == schemas.OPENWEATHERMAP)
     return topics.asof_match(events, obs)
-
-
-def session(spark: SparkSession) -> SparkSession:
-    return use_utc(spark)

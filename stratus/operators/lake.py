@@ -8,17 +8,18 @@ rounds appears once per round.
 
 Spark names its own output files, so a round is written to a staging folder
 partitioned additionally by the object's final name, and each staged file is
-then moved to its object name. Names are derived from the round and the
-partition only, so a replayed round overwrites its own objects instead of
-adding copies.
+then moved to its object name. Names are derived from the round, the partition
+and the first landing in the object: a replay overwrites its own objects, and
+a round that arrives in two pieces gets an object for each.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratus import schemas
+from stratus.functions import files
 from stratus.functions import text as X
 from stratus.functions import time as T
 from stratus.operators.keyed import KEY, join_on_key
@@ -47,9 +48,9 @@ def from_lake_rows(lake: DataFrame) -> DataFrame:
     )
 
 
-def object_name(batch_id: Column, round_tag: Column) -> Column:
-    """``batch_<round tag>_<8 hex>.parquet`` for one round and partition."""
-    digest = X.short_hash(batch_id, F.col("source"), F.col("dt"), F.col("hour"))
+def object_name(batch_id: Column, round_tag: Column, first_seq: Column) -> Column:
+    """``batch_<round tag>_<8 hex>.parquet`` for one round and partition, from its first landing on."""
+    digest = X.short_hash(batch_id, F.col("source"), F.col("dt"), F.col("hour"), first_seq)
     return F.concat(F.lit("batch_"), round_tag, F.lit("_"), digest, F.lit(".parquet"))
 
 
@@ -67,51 +68,34 @@ def file_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
-
-
 def write_rounds(rows: DataFrame, root: str, staging: str) -> int:
     """Append lake rows of one or more polling rounds; returns the objects written.
 
-    ``rows`` are lake rows (see :func:`to_lake_rows`) carrying ``batch_id``
-    and ``round_tag``. All rows of one round and partition are hashed to the
-    same task, so each becomes exactly one file; the task sorts its rows by
-    partition, so it keeps one file open at a time. ``staging`` must be a
-    fresh folder; it is removed afterwards.
+    ``rows`` are lake rows (see :func:`to_lake_rows`) carrying ``batch_id``,
+    ``round_tag`` and ``seq``. All rows of one round and partition are hashed
+    to the same task, so each becomes exactly one file, whatever the session's
+    limit of records per file; the task sorts its rows by partition, so it
+    keeps one file open at a time. ``staging`` must be a fresh folder; it is
+    removed once every object is in place.
     """
     spark = rows.sparkSession
-    named = rows.withColumn("_object", object_name(F.col("batch_id"), F.col("round_tag")))
+    piece = Window.partitionBy("batch_id", *PARTITIONS)
     (
-        named.repartition(file_tasks(spark), "batch_id", *PARTITIONS)
+        rows.repartition(file_tasks(spark), "batch_id", *PARTITIONS)
+        .withColumn("_object", object_name(F.col("batch_id"), F.col("round_tag"), F.min("seq").over(piece)))
         .select(*FILE_COLUMNS, *PARTITIONS, "_object")
         .write.mode("overwrite")
+        .option("maxRecordsPerFile", 0)
         .partitionBy(*PARTITIONS, "_object")
         .parquet(staging)
     )
-    fs, jvm = _hadoop_fs(spark, staging)
-    Path = jvm.org.apache.hadoop.fs.Path
-    staged = [str(st.getPath().toString()) for st in fs.globStatus(
-        Path(f"{staging}/source=*/dt=*/hour=*/_object=*/*.parquet")) or []]
-    made: set[str] = set()
-    moved = 0
-    for src in staged:
+    staged = files.matching(spark, f"{staging}/source=*/dt=*/hour=*/_object=*/*.parquet")
+    for path in staged:
         # .../source=S/dt=D/hour=H/_object=<name>/part-*.parquet
-        parts = src.rsplit("/", 6)
-        source, dt, hour, obj = parts[-5], parts[-4], parts[-3], parts[-2]
-        folder = f"{root}/weather/{source}/{dt}/{hour}"
-        if folder not in made:
-            fs.mkdirs(Path(folder))
-            made.add(folder)
-        target = Path(f"{folder}/{obj.split('=', 1)[1]}")
-        if not fs.rename(Path(src), target):
-            fs.delete(target, False)
-            fs.rename(Path(src), target)
-        moved += 1
-    fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
-    return moved
+        source, dt, hour, name = path.split("/")[-5:-1]
+        files.replace(spark, path, f"{root}/weather/{source}/{dt}/{hour}/{name.split('=', 1)[1]}")
+    files.remove(spark, staging)
+    return len(staged)
 
 
 def read(spark: SparkSession, root: str) -> DataFrame:

@@ -39,7 +39,6 @@ def _first(cases: list[Column]) -> Column:
 
 def _reason(source: Column, record: Column, doc: Column, zone: str) -> Column:
     """The first reason a record of ``source`` cannot become an observation; null if valid."""
-    is_object = doc.isNotNull() & F.ltrim(record).startswith("{")
 
     def missing(keys: tuple[str, ...]) -> Column:
         return _first([F.when(J.field(doc, f"$.{k}").isNull(), F.lit(f"missing_key:{k}")) for k in keys])
@@ -64,7 +63,7 @@ def _reason(source: Column, record: Column, doc: Column, zone: str) -> Column:
     )
     return (
         F.when(record.isNull(), F.lit("fetch_error"))
-        .when(~is_object, F.lit("bad_json"))
+        .when(doc.isNull(), F.lit("bad_json"))
         .when(~(is_wapi | is_owm), F.lit("unknown_source"))
         .otherwise(
             F.coalesce(

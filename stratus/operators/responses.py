@@ -30,17 +30,12 @@ RAW_TOPIC = "weather-data"
 EVENT_FIELDS = ("city", "temperature", "humidity", "weather", "timestamp")
 
 
-def _is_object_text(body: Column, doc: Column) -> Column:
-    return doc.isNotNull() & F.ltrim(body).startswith("{")
-
-
 def classify(responses: DataFrame) -> DataFrame:
     """Responses with ``reason`` (null when an event can be published) and the
     parsed body as ``_doc``."""
     body, status = F.col("body"), F.col("status")
     parsed = J.with_parsed(responses, "body", "_doc")
     d = F.col("_doc")
-    is_object = _is_object_text(body, d)
     empty = F.coalesce(F.size(J.object_keys(body)) == 0, F.lit(False))
     main_kind = J.field_kind(d, "$.main")
     weather_kind = J.field_kind(d, "$.weather")
@@ -48,7 +43,7 @@ def classify(responses: DataFrame) -> DataFrame:
     reason = (
         F.when(status.isNull(), F.lit("no_response"))
         .when(status != 200, F.concat(F.lit("http_"), status.cast("string")))
-        .when(~F.coalesce(is_object, F.lit(False)), F.lit("bad_json"))
+        .when(d.isNull(), F.lit("bad_json"))
         .when(empty, F.lit("empty_payload"))
         .when(~F.coalesce(J.is_object(main_kind), F.lit(False)), F.lit("no_main"))
         .when(
@@ -98,20 +93,14 @@ def raw_payloads(responses: DataFrame) -> DataFrame:
     The value is the body text itself, so every field, null and undeclared
     ones included, reaches the topic unchanged.
     """
-    body = F.col("body")
-    doc = J.parse(body)
-    ok = (
-        (F.col("status") == 200)
-        & _is_object_text(body, doc)
-        & (F.coalesce(F.size(J.object_keys(body)), F.lit(0)) > 0)
-    )
-    return responses.where(ok).select("seq", F.lit(RAW_TOPIC).alias("topic"), body.alias("value"))
+    found = J.with_parsed(responses.where("status = 200"), "body", "_doc")
+    filled = F.coalesce(F.size(J.object_keys(F.col("body"))), F.lit(0)) > 0
+    return found.where(F.col("_doc").isNotNull() & filled).select("seq", F.lit(RAW_TOPIC).alias("topic"), F.col("body").alias("value"))
 
 
 def usable_for_snapshot(responses: DataFrame) -> DataFrame:
     """Status 200 with a JSON object body (the empty object counts)."""
-    body = F.col("body")
-    return responses.where((F.col("status") == 200) & _is_object_text(body, J.parse(body)))
+    return J.with_parsed(responses.where("status = 200"), "body", "_doc").where("_doc is not null").drop("_doc")
 
 
 def newest_per(usable: DataFrame, group: Column, name: str) -> DataFrame:

@@ -24,9 +24,7 @@ def with_doc(messages: DataFrame, topic: str) -> DataFrame:
     value is not valid UTF-8 holding one JSON object)."""
     text = F.when(F.is_valid_utf8(F.col("value").cast("string")), F.col("value").cast("string"))
     of_topic = messages.where(F.col("topic") == F.lit(topic)).withColumn("_text", text)
-    parsed = J.with_parsed(of_topic, "_text", "_any")
-    is_object = F.col("_any").isNotNull() & F.ltrim(F.col("_text")).startswith("{")
-    return parsed.withColumn("_doc", F.when(is_object, F.col("_any"))).drop("_text", "_any")
+    return J.with_parsed(of_topic, "_text", "_doc").drop("_text")
 
 
 def decode_events(messages: DataFrame, zone: str = T.DEFAULT_ZONE) -> DataFrame:

@@ -10,19 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus import schemas
+from stratus.functions import json as J
 from stratus.functions import time as T
 from stratus.plans.sequences import consecutive_pairs
 
 
-def _json_object(text: Column) -> Column:
-    """Text that parses as one JSON object with unique keys.
-
-    Checked before decoding as a string map, which would fail on a repeated
-    key instead of skipping the record.
-    """
-    return F.ltrim(text).startswith("{") & F.try_parse_json(text).isNotNull()
-
-
 def sentinel_values(obs: DataFrame) -> DataFrame:
     """Implausible or missing measurements per provider and requested city; nothing dropped."""
     c = F.col
@@ -125,21 +117,16 @@ def poll_success(classified: DataFrame) -> DataFrame:
 def key_drift(records: DataFrame) -> DataFrame:
     """Top-level keys of client records per provider: presence, nulls, absence.
 
-    Records are decoded as a string map, in which a JSON null becomes a null
-    value; a key that repeats inside one record counts once. Every required
-    key of a provider is reported even when no record holds it.
+    A key that repeats inside one record counts once, with its last value.
+    Keys are counted per record on the map side, so the shuffle carries one
+    row per key and task. Every required key of a provider is reported even
+    when no record holds it.
     """
-    doc = F.from_json(F.col("record"), "map<string,string>")
-    objects = records.where(_json_object(F.col("record"))).select(
-        "seq", "source", doc.alias("_m")
-    ).where(F.col("_m").isNotNull())
+    objects = J.with_parsed(records, "record", "_doc").where(F.col("_doc").isNotNull())
     totals = objects.groupBy("source").agg(F.count(F.lit(1)).alias("_records"))
-    pairs = objects.select("seq", "source", F.explode("_m").alias("key", "_v"))
-    per = (
-        pairs.groupBy("source", "key", "seq")
-        .agg(F.max(F.col("_v").isNull()).alias("_null"))
-        .groupBy("source", "key")
-        .agg(F.count(F.lit(1)).alias("present"), F.count_if("_null").alias("null_values"))
+    pairs = objects.select("source", F.explode(J.members(F.col("_doc"))).alias("key", "_v"))
+    per = pairs.groupBy("source", "key").agg(
+        F.count(F.lit(1)).alias("present"), F.count_if(J.is_null(J.kind(F.col("_v")))).alias("null_values")
     )
     required_rows = [(s, k) for s, keys in schemas.REQUIRED_KEYS.items() for k in keys]
     spark = records.sparkSession
@@ -165,20 +152,20 @@ def key_drift(records: DataFrame) -> DataFrame:
 
 def raw_inventory(obs: DataFrame) -> DataFrame:
     """Top-level and one-level-down paths inside ``raw`` per provider, with share."""
-    m = F.from_json(F.col("raw"), "map<string,string>")
-    objects = obs.where(_json_object(F.col("raw"))).select("seq", "source", m.alias("_m")).where(
-        F.col("_m").isNotNull()
-    )
+    objects = J.with_parsed(obs.select("seq", "source", "raw"), "raw", "_doc").where(F.col("_doc").isNotNull())
     totals = objects.groupBy("source").agg(F.count(F.lit(1)).alias("_n"))
-    top = objects.select("seq", "source", F.explode("_m").alias("_k", "_v"))
-    sub_map = F.when(_json_object(F.col("_v")), F.from_json(F.col("_v"), "map<string,string>"))
-    nested = top.select("seq", "source", "_k", F.explode_outer(F.map_keys(sub_map)).alias("_s")).where(
-        F.col("_s").isNotNull()
-    )
-    paths = top.select("seq", "source", F.col("_k").alias("path")).unionByName(
-        nested.select("seq", "source", F.concat_ws(".", "_k", "_s").alias("path"))
+    top = F.map_entries(J.members(F.col("_doc")))
+    below = F.transform(
+        top,
+        lambda e: F.transform(
+            F.coalesce(F.map_keys(J.members(e["value"])), F.array().cast("array<string>")),
+            lambda k: F.concat_ws(".", e["key"], k),
+        ),
+    )
+    paths = F.array_distinct(F.concat(F.transform(top, lambda e: e["key"]), F.flatten(below)))
+    counted = objects.select("source", F.explode(paths).alias("path")).groupBy("source", "path").agg(
+        F.count(F.lit(1)).alias("rows")
     )
-    counted = paths.distinct().groupBy("source", "path").agg(F.count(F.lit(1)).alias("rows"))
     return counted.join(F.broadcast(totals), "source").select(
         "source", "path", "rows", (F.col("rows") / F.col("_n")).cast("double").alias("share")
     )

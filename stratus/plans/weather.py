@@ -83,7 +83,7 @@ def rolling_temperature(store: DataFrame, hours: int = 3) -> DataFrame:
     day = F.floor(t / F.lit(DAY_SECONDS))
     own = cur.withColumn("_b", day).withColumn("_own", F.lit(True))
     carry = (
-        cur.where(t - day * F.lit(DAY_SECONDS) > F.lit(DAY_SECONDS - span))
+        cur.where(t - day * F.lit(DAY_SECONDS) > F.lit(DAY_SECONDS - span - 1))
         .withColumn("_b", day + 1)
         .withColumn("_own", F.lit(False))
     )

@@ -19,8 +19,9 @@ from pyspark.sql import SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC and return the session."""
+    """Pin the session to UTC and to JSON's usual reading of a repeated key: the last value wins."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

@@ -8,6 +8,8 @@ per provider, first provider first.
 
 from __future__ import annotations
 
+from zoneinfo import available_timezones
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,7 +76,6 @@ def validate(city_lists: DataFrame, known_zones: DataFrame) -> DataFrame:
 
 
 def zone_names(spark) -> DataFrame:
-    """The zone names the JVM's time-zone database knows, exactly as written."""
-    jvm = spark.sparkContext._jvm
-    ids = sorted(str(z) for z in jvm.java.time.ZoneId.getAvailableZoneIds())
+    """The zone names of the IANA database, exactly as written."""
+    ids = sorted(available_timezones())
     return spark.createDataFrame([(z,) for z in ids], "zone string")

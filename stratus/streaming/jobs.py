@@ -7,10 +7,11 @@ query with a processing-time trigger; the ``(spark, root)`` functions run
 the same query once over everything landed (``availableNow``) and return
 what a reader sees in the sink afterwards.
 
-Rows landed twice share ``seq``. The streams drop the copies with
-``dropDuplicatesWithinWatermark`` on ``seq`` and a watermark on the landing
-time: copies land with the original's landing time, so state for a ``seq``
-is only kept until the landing clock has moved past it by the delay.
+Rows landed twice share ``seq``, and the streams keep the numbers they have
+seen as state. There is no watermark: a landing may arrive in any order and
+days late, and a watermark would drop it without a trace. The state is one
+number per landing; long-lived streams should keep it in the RocksDB state
+store (``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
@@ -21,13 +22,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from stratus import schemas
+from stratus.functions import files
 from stratus.functions import time as T
 from stratus.operators import keyed, lake, normalize, responses, topics
 from stratus.session import run_folder, use_utc
 from stratus.sources.tables import table_path
 from stratus.streaming import sinks
 
-COPY_DELAY = "1 day"
 DEFAULT_TRIGGER_SECONDS = 300
 
 
@@ -48,7 +49,7 @@ def landed_stream(spark: SparkSession, path: str, table: str, max_files: int | N
         reader = reader.option("maxFilesPerTrigger", max_files)
     df = reader.parquet(stream_source(path))
     if "seq" in df.columns:
-        df = df.withWatermark("fetched_at", COPY_DELAY).dropDuplicatesWithinWatermark(["seq"])
+        df = df.dropDuplicates(["seq"])
     return df
 
 
@@ -79,18 +80,12 @@ class Ingest:
 
     def initialise(self, store: DataFrame) -> None:
         spark = store.sparkSession
-        if self._exists(spark, f"{self.out}/table/_SUCCESS"):
+        if files.exists(spark, f"{self.out}/table/_SUCCESS"):
             return
-        store.withColumn("dt", T.partition_day(F.col("obs_time_utc"))).repartition("dt").write.mode(
+        store.withColumn("dt", T.partition_day(F.col("obs_time_utc"))).hint("rebalance", "dt").write.mode(
             "overwrite"
         ).partitionBy("dt").parquet(f"{self.out}/table")
 
-    @staticmethod
-    def _exists(spark: SparkSession, path: str) -> bool:
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
     def table(self, spark: SparkSession) -> DataFrame:
         schema = StructType(schemas.OBSERVATION_STORE.fields + [StructField("dt", StringType(), True)])
         return spark.read.schema(schema).option("basePath", f"{self.out}/table").parquet(f"{self.out}/table")
@@ -98,7 +93,7 @@ class Ingest:
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         use_utc(spark)
-        if self._exists(spark, f"{self.out}/_commits/{epoch}"):
+        if files.exists(spark, f"{self.out}/_commits/{epoch}"):
             return
         classified = normalize.classify(batch, self.zone).persist()
         try:
@@ -113,26 +108,29 @@ class Ingest:
         report_path = f"{self.out}/reports/epoch={epoch}"
         staged = f"{self.out}/_staging/epoch={epoch}"
         current = self.table(spark).where(F.col("dt").isin(days)) if days else None
-        if not self._exists(spark, f"{report_path}/_SUCCESS"):
+        if not files.exists(spark, f"{report_path}/_SUCCESS"):
             self._report(classified, valid, current).write.mode("overwrite").parquet(report_path)
         if not days:
             self._commit(spark, epoch)
             return
-        if not self._exists(spark, f"{staged}/_SUCCESS"):
+        made = not files.exists(spark, f"{staged}/_SUCCESS")
+        if made:
             merged = keyed.merge(current.drop("dt"), valid.drop("dt"))
             merged.withColumn("dt", T.partition_day(F.col("obs_time_utc"))).write.mode("overwrite").parquet(staged)
         (
             spark.read.parquet(staged)
-            .repartition("dt")
+            .hint("rebalance", "dt")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("dt")
             .parquet(f"{self.out}/table")
         )
         tags = classified.groupBy("batch_id").agg(F.date_format(F.max("fetched_at"), "yyyyMMdd'T'HHmmss").alias("round_tag"))
-        rows = lake.to_lake_rows(valid.drop("dt"), "batch_id").join(tags, "batch_id")
+        rows = lake.to_lake_rows(valid.drop("dt"), "batch_id", "seq").join(tags, "batch_id")
         lake.write_rounds(rows, f"{self.out}/lake", f"{self.out}/_lake_staging/epoch={epoch}")
         self._commit(spark, epoch)
+        if made:  # what an interrupted run has staged is left to its owner
+            files.remove(spark, staged)
 
     def _commit(self, spark: SparkSession, epoch: int) -> None:
         spark.createDataFrame([(epoch,)], "epoch bigint").coalesce(1).write.mode("overwrite").json(
@@ -233,11 +231,8 @@ class SnapshotSink:
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         chosen = responses.snapshots(batch)
-        try:
-            current = sinks.read_snapshots(spark, self.out)
-            current.schema  # resolves the folder; missing on the first batch
-        except Exception:
-            current = None
+        # only a missing folder means that there is no object yet; any other error stops the stream
+        current = sinks.read_snapshots(spark, self.out) if files.exists(spark, f"{self.out}/manifest") else None
         fresh = sinks.newer_snapshots(chosen, current).persist()
         try:
             if not fresh.isEmpty():

@@ -8,7 +8,9 @@ the same frame be checked without a broker.
 
 from __future__ import annotations
 
+import base64
 import json
+import uuid
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
+from stratus.functions import files
 from stratus.operators.keyed import join_on_key
 
 MESSAGE_SCHEMA = "seq bigint, topic string, value string"
@@ -55,29 +58,32 @@ def indented(body: pd.Series) -> pd.Series:
 def write_snapshots(snapshots: DataFrame, path: str) -> None:
     """Overwrite the snapshot object of every slug present; other slugs keep theirs.
 
-    Two dynamic-overwrite writes partitioned by ``slug``: the objects
-    themselves (one indented JSON text per slug) and a manifest with the
-    landing each object came from, which later runs use to never replace a
-    newer object with an older payload.
+    The objects come first, each one indented JSON text at its
+    ``object_key``. Then the manifest follows, a dynamic overwrite by ``slug``
+    with the landing each object came from; later runs use it to never replace
+    a newer object with an older payload. After a crash in between, the next
+    run writes the same objects again.
     """
+    spark = snapshots.sparkSession
+    staging = f"{path}/_staging-{uuid.uuid4().hex}"
     chosen = snapshots.select("object_key", "body", "request_city", "fetched_at", "seq", "slug")
-    chosen = chosen.repartition("slug").persist()
-    try:
-        (
-            chosen.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("slug")
-            .parquet(f"{path}/manifest")
-        )
-        (
-            chosen.select(indented(F.col("body")).alias("value"), "slug")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("slug")
-            .text(f"{path}/objects")
-        )
-    finally:
-        chosen.unpersist()
+    chosen.repartition("slug").write.parquet(f"{staging}/chosen")
+    chosen = spark.read.schema(chosen.schema).parquet(f"{staging}/chosen")
+    texts = chosen.select(indented(F.col("body")).alias("value"), F.base64(F.encode("object_key", "UTF-8")).alias("_key"))
+    texts = texts.withColumn("_key", F.translate("_key", "/+=\r\n", "_-"))
+    texts.repartition("_key").write.option("maxRecordsPerFile", 0).partitionBy("_key").text(f"{staging}/objects")
+    for file in files.matching(spark, f"{staging}/objects/_key=*/*.txt"):
+        key = file.split("/")[-2].removeprefix("_key=")
+        key = base64.urlsafe_b64decode(key + "=" * (-len(key) % 4)).decode()
+        files.replace(spark, file, f"{path}/{key}")
+    (
+        chosen.repartition("slug")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("slug")
+        .parquet(f"{path}/manifest")
+    )
+    files.remove(spark, staging)
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
@@ -86,11 +92,6 @@ def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
     return df.select("slug", "object_key", "body", "request_city", "fetched_at", "seq")
 
 
-def read_snapshot_objects(spark: SparkSession, path: str) -> DataFrame:
-    """The snapshot objects as written: ``slug`` and the whole indented text."""
-    return spark.read.option("wholetext", "true").text(f"{path}/objects").select("slug", "value")
-
-
 def newer_snapshots(batch: DataFrame, current: DataFrame | None) -> DataFrame:
     """Rows of ``batch`` whose landing is newer than the slug's current object."""
     if current is None:
@@ -103,38 +104,40 @@ def newer_snapshots(batch: DataFrame, current: DataFrame | None) -> DataFrame:
 class KeyedResult:
     """A small result table kept current by a stream: rows replaced by key.
 
-    Each micro-batch writes a complete new version folder and then records it
-    in a pointer file, so readers always see a whole version and a replayed
-    micro-batch rewrites its own version. Meant for tables bounded by the
-    number of keys (cities, windows), not by the data.
+    Each micro-batch writes a complete new version folder, built from the
+    newest complete version of an earlier micro-batch. Readers see the newest
+    complete version, and a replayed micro-batch rewrites its own. Only a
+    missing folder counts as an empty table; any other error is raised. The
+    versions that a run no longer needs are removed if it wrote them itself.
+    Meant for tables bounded by the number of keys (cities, windows), not by
+    the data.
     """
 
     def __init__(self, path: str, key: list[str]):
         self.path = path.rstrip("/")
         self.key = key
+        self.made: list[int] = []
 
-    def _pointer(self, spark: SparkSession) -> str | None:
-        try:
-            rows = spark.read.text(f"{self.path}/_current").collect()
-        except Exception:
-            return None
-        return rows[0][0] if rows else None
+    def _newest(self, spark: SparkSession, below: int | None = None) -> str | None:
+        done = [int(p.split("/")[-2].removeprefix("v=")) for p in files.matching(spark, f"{self.path}/v=*/_SUCCESS")]
+        done = [v for v in done if below is None or v < below]
+        return f"{self.path}/v={max(done)}" if done else None
 
     def read(self, spark: SparkSession) -> DataFrame | None:
-        version = self._pointer(spark)
+        version = self._newest(spark)
         return spark.read.parquet(version) if version else None
 
     def upsert(self, updates: DataFrame, epoch: int) -> None:
         spark = updates.sparkSession
-        version = f"{self.path}/v={epoch}"
-        current = self.read(spark)
-        if current is not None and current.inputFiles() and version in current.inputFiles()[0]:
-            return
+        base = self._newest(spark, below=epoch)
         merged = updates
-        if current is not None:
+        if base is not None:
+            current = spark.read.parquet(base)
             kept = join_on_key(current, updates.select(*self.key), "left_anti", self.key)
             merged = kept.unionByName(updates.select(*current.columns))
-        merged.write.mode("overwrite").parquet(version)
-        spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(
-            f"{self.path}/_current"
-        )
+        merged.write.mode("overwrite").parquet(f"{self.path}/v={epoch}")
+        # the version before stays for readers that have just opened it
+        for version in [v for v in self.made if f"{self.path}/v={v}" != base and v < epoch]:
+            files.remove(spark, f"{self.path}/v={version}")
+            self.made.remove(version)
+        self.made.append(epoch)

@@ -10,7 +10,7 @@ from stratus.operators import lake
 
 def test_round_objects_and_replay(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.001"
-    rows = lake.to_lake_rows(jobs.valid_observations(spark, root, "batch_id"), "batch_id")
+    rows = lake.to_lake_rows(jobs.valid_observations(spark, root, "batch_id"), "batch_id", "seq")
     tags = jobs.round_tags(jobs.read(spark, root, "client_records").select("batch_id", "fetched_at"))
     tagged = rows.join(tags, "batch_id")
     written = lake.write_rounds(tagged, scratch, f"{scratch}/_stage1")

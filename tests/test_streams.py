@@ -49,5 +49,5 @@ def test_publish_stream_equals_batch_events(spark, data_dir):
 def test_snapshot_stream_equals_run_once(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     cont = streams.snapshot_stream_continuous(spark, root)
-    once = jobs.city_snapshot_run_once(spark, root).drop("seq")
+    once = jobs.city_snapshot_run_once(spark, root)
     assert cont.exceptAll(once).count() == 0 and once.exceptAll(cont).count() == 0
