@@ -34,7 +34,7 @@ NAMED = ("nav", "header", "footer", "aside", "form", "article", "main", "section
 @dataclass
 class Element:
     name: str
-    words: list[str]
+    words: list[str]  # of its attributes, and <name>
     parent: int
     depth: int
     main: str | None = None
@@ -67,7 +67,7 @@ class _Builder(HTMLParser):
             self._close(*CLOSES[tag])
         parent = self.open[-1]
         values = dict(attrs)
-        words = [w for k in ("class", "id", "role") for w in re.findall("[a-z]+", (values.get(k) or "").lower())]
+        words = [f"<{tag}>"] + [w for k in ("class", "id", "role") for w in re.findall("[a-z]+", (values.get(k) or "").lower())]
         number = len(self.elements)
         self.elements.append(Element(tag, words, parent, self.elements[parent].depth + 1, values.get("data-main")))
         self.elements[parent].pieces.append(number)
@@ -104,7 +104,7 @@ def parse(html: str) -> list[Element]:
 def features(elements: list[Element], weight: dict[str, float]) -> list[list[float]]:
     """One row per element: subtree density, attribute words, depth and siblings.
 
-    `weight` gives how far an attribute word speaks for an article (above 0)
+    `weight` gives how far an attribute word or element name speaks for an article (above 0)
     or against it. An element also knows the worst and best of its ancestors.
     """
     rows: list[list[float]] = []

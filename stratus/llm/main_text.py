@@ -40,7 +40,7 @@ class MainTextModel:
 
 
 def _word_weights(pages: list[list[dom.Element]]) -> dict[str, float]:
-    """Log odds of each attribute word in articles against page furniture."""
+    """Log odds of each attribute word and element name on articles against page furniture."""
     seen = {"1": Counter(), "0": Counter()}
     for elements in pages:
         for e in elements:
