@@ -22,7 +22,7 @@ import regex
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Entries after which a memo starts anew, so that a worker's memory stays bounded.
-MEMO_ENTRIES = 300_000
+MEMO_ENTRIES = 200_000
 
 #: Priority of a merge that does not happen.
 NEVER = float("inf")

@@ -46,7 +46,7 @@ def encode(df: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transducer = _transducer(ranks.value)
         split = bpe.splitter(transducer.vocabulary)
-        for b in batches:
+        for b in (whole.iloc[i : i + 200] for whole in batches for i in range(0, len(whole), 200)):
             ids = [np.fromiter(chain.from_iterable(map(transducer.__getitem__, split(t or ""))), np.int32) for t in b["text"]]
             yield pd.DataFrame({id_col: b["id"], "token_ids": ids})
 

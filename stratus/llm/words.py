@@ -9,7 +9,7 @@ import xxhash
 _BASE = 0x9E3779B97F4A7C15
 
 #: Words after which the memo starts anew, so that a worker's memory stays bounded.
-_MEMO = 500_000
+_MEMO = 150_000
 
 
 class _Numbers(dict):
