@@ -9,7 +9,9 @@ A passage or a text copied thousands of times would make millions of such
 pairs. As the result is groups, not pairs, some rounds first compare each text
 with one promising partner, a hub of the n-grams they share; what is linked
 then counts as one. The last round compares every pair still left between
-different groups, so no link between groups is lost.
+different groups, so no link between groups is lost. Texts that meet in crowded
+n-grams are compared there in blocks, whose rows grow with the texts, not with
+their pairs.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +43,12 @@ FREQUENT = 500_000
 #: Texts that share one n-gram are divided into parts of about this many.
 PART = 2_000
 
+#: Texts that share an n-gram from which on they are compared in blocks, not as single pairs.
+CROWD = 50
+
+#: Texts and shingles of a block, about; two blocks are in memory at a time.
+BLOCK, BLOCK_SHINGLES = 256, 1 << 20
+
 
 def grams(text: str | None, n: int) -> np.ndarray:
     """The sorted set of a text's n-word shingles, as hashes; a shorter text is one shingle, an empty one none."""
@@ -126,6 +135,39 @@ def _shared(x: np.ndarray, y: np.ndarray) -> int:
     return len(np.intersect1d(x, y, assume_unique=True))
 
 
+def overlaps(sets: list[np.ndarray], chunk: int = 4_096) -> np.ndarray:
+    """How many members every two of the sets share."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = count > 1
+    owner, column = owner[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(sets), len(sets)), np.int64)
+    for start in range(0, int(common.sum()), chunk):
+        part = slice(*np.searchsorted(column, (start, start + chunk)))
+        has = np.zeros((len(sets), chunk), np.float32)
+        has[owner[part], column[part] - start] = 1
+        shared += (has @ has.T).astype(np.int64)
+    return shared
+
+
+def _group_block(percent: int):
+    """For texts of one or two blocks that link with any other of them: the least node that they reach there."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        sets = [np.frombuffer(g, np.uint64) for g in rows["grams"]]
+        size, nodes = np.array([len(s) for s in sets]), rows["node"].to_numpy()
+        linked = (100 + percent) * overlaps(sets) >= percent * (size[:, None] + size[None, :])
+        np.fill_diagonal(linked, True)
+        least, before = nodes, None
+        while before is None or (least != before).any():
+            before, least = least, np.where(linked, least[None, :], np.iinfo(np.int64).max).min(axis=1)
+        return pd.DataFrame({"a": nodes, "b": least})[nodes != least]
+
+    return run
+
+
 def similar_groups(df: DataFrame, n: int = 5, percent: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Link texts whose sets of n-word shingles overlap by `percent` or more, and group what is linked.
 
@@ -152,6 +194,30 @@ def similar_groups(df: DataFrame, n: int = 5, percent: int = 75, id_col: str = "
     sources = read.where("node is not null").groupBy("node").agg(F.min("key").alias("key"), F.first("size").cast("long").alias("size"), F.first("sketch").alias("sketch"))
     sources = written(sources, "distinct-sets")
 
+    def full_sets(nodes: DataFrame) -> DataFrame:
+        """The shingles of distinct nodes, made anew from one text each."""
+        chosen = small(written(sources.select("node", "key").join(nodes, "node"), "compared"))
+        hashed = F.pandas_udf(lambda s: s.map(lambda t: grams(t, n).tobytes()), "binary")
+        return written(texts.join(chosen, "key").select("node", hashed("text").alias("grams")), "compared-sets")
+
+    def crowd_links(rows: DataFrame) -> DataFrame:
+        """Links `a`, `b` that join up all similar texts of different groups that meet in the n-grams of `rows`.
+
+        A text belongs to one block, by its most crowded n-gram. Blocks that
+        meet in any n-gram are compared once, unless both lie in one group.
+        """
+        inside = F.col("row.group") == F.col("largest")
+        home = F.max(F.struct("texts", "gram", inside.alias("inside"), "row.group", "row.size"))
+        homes = rows.groupBy("row.node").agg(home.alias("home")).select("node", "home.*")
+        loads = homes.groupBy("gram", "inside").agg(F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("size") / BLOCK_SHINGLES)).alias("blocks"))
+        block = F.xxhash64("gram", "inside", F.pmod(F.xxhash64("node"), F.col("blocks")))
+        placed = written(homes.join(loads, ["gram", "inside"]).select("node", block.alias("block"), F.when(F.col("inside"), F.col("group")).alias("whole")), "blocks")
+        at = written(rows.select("gram", "row.node").join(placed, "node").select("gram", "block", "whole").distinct(), "meeting-blocks")
+        met = at.toDF("gram", "low", "one").join(at.toDF("gram", "high", "other"), "gram").where("low <= high and coalesce(one <> other, true)").select("low", "high").distinct()
+        members = met.withColumn("block", F.explode(F.array_distinct(F.array("low", "high")))).join(placed.select("block", "node"), "block")
+        full = full_sets(placed.select("node"))
+        return written(members.join(full, "node").select("low", "high", "node", "grams").groupBy("low", "high").applyInPandas(_group_block(percent), "a long, b long"), "links")
+
     def links(pairs: DataFrame) -> DataFrame:
         """The similar ones of distinct pairs `a`, `b`.
 
@@ -162,10 +228,7 @@ def similar_groups(df: DataFrame, n: int = 5, percent: int = 75, id_col: str = "
         sketches = sources.select("node", "size", "sketch")
         pairs = pairs.join(sketches.toDF("a", "a_size", "x"), "a").join(sketches.toDF("b", "b_size", "y"), "b")
         pairs = written(pairs.mapInArrow(_compare(percent, np.uint8, most_shared), kept), "pairs")
-        nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        chosen = small(written(sources.select("node", "key").join(nodes, "node"), "compared"))
-        hashed = F.pandas_udf(lambda s: s.map(lambda t: grams(t, n).tobytes()), "binary")
-        full = written(texts.join(chosen, "key").select("node", hashed("text").alias("grams")), "compared-sets")
+        full = full_sets(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct())
         both = pairs.join(full.toDF("a", "x"), "a").join(full.toDF("b", "y"), "b")
         return written(both.mapInArrow(_compare(percent, np.uint64, _shared), kept).select("a", "b"), "links")
 
@@ -184,7 +247,7 @@ def similar_groups(df: DataFrame, n: int = 5, percent: int = 75, id_col: str = "
         sizes = rows.groupBy("gram", F.col("row.group").alias("group")).agg(F.count(F.lit(1)).alias("count"))
         per = sizes.groupBy("gram").agg(F.max(F.struct("count", "group"))["group"].alias("largest"), F.sum("count").alias("texts"), F.count(F.lit(1)).alias("groups"))
         rows = written(rows.join(per.where("groups > 1").drop("groups"), "gram"), "open-prefixes")
-        outside, inside = rows.where("row.group <> largest").select("gram", F.col("row").alias("one")), rows.where("row.group = largest")
+        outside, inside = rows.where("row.group <> largest").select("gram", "texts", F.col("row").alias("one")), rows.where("row.group = largest")
         left = rows.agg(F.count(F.lit(1)), F.sum(F.when(F.col("row.group") != F.col("largest"), F.col("texts")))).first()
         if number == HUB_ROUNDS or number and (left[1] or 0) <= PAIRS_LEFT * left[0]:
             break
@@ -197,10 +260,12 @@ def similar_groups(df: DataFrame, n: int = 5, percent: int = 75, id_col: str = "
         labels = written(components(found), "groups")
 
     # every pair left: who is outside an n-gram's largest group meets all others there
+    crowded = crowd_links(rows.where(F.col("texts") > CROWD))
+    outside, rows = outside.where(F.col("texts") <= CROWD), rows.where(F.col("texts") <= CROWD)
     once = (F.col("row.group") == F.col("largest")) | (F.col("one.node") < F.col("row.node"))
-    pairs = outside.join(rows, "gram").where((F.col("one.group") != F.col("row.group")) & once & may_link("one", "row"))
+    pairs = outside.drop("texts").join(rows, "gram").where((F.col("one.group") != F.col("row.group")) & once & may_link("one", "row"))
     rest = links(pairs.select(F.least("one.node", "row.node").alias("a"), F.greatest("one.node", "row.node").alias("b")).distinct())
-    labels = written(components(found.unionByName(rest)), "groups")
+    labels = written(components(found.unionByName(rest).unionByName(crowded)), "groups")
 
     rows = written(texts.select("id", "key").join(sets.distinct(), "key").join(labels, "node", "left").withColumn("group", F.coalesce("component", "node")).select("id", "size", "group"), "grouped")
     least = rows.where("group is not null").groupBy("group").agg(F.min("id").alias("least"))

@@ -101,7 +101,8 @@ def test_repeated_spans(spark, corpus):
         assert (got[doc]["n_words"], got[doc]["n_removed"]) == (len(w), len(gone))
 
 
-def test_similar_texts(spark, corpus):
+@pytest.mark.parametrize("crowd", [1, 50])
+def test_similar_texts(spark, corpus, monkeypatch, crowd):
     sets = []
     for t in corpus:
         w = (t or "").encode().lower().split()
@@ -112,6 +113,9 @@ def test_similar_texts(spark, corpus):
             if x and y and 100 * len(x & y) >= 75 * len(x | y) and group[i] != group[j]:
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
+    monkeypatch.setattr(similar_texts, "CROWD", crowd)
+    monkeypatch.setattr(similar_texts, "BLOCK", 4)
+    monkeypatch.setattr(similar_texts, "HUB_ROUNDS", 1)
     got = by_id(similar_texts.similar_groups(table(spark, corpus)))
     assert {i: (r["n_shingles"], r["component_id"]) for i, r in got.items()} == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
 
