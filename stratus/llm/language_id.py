@@ -56,8 +56,10 @@ class Centroids:
     least: float
 
     def weigh(self, counts: np.ndarray) -> np.ndarray:
-        weighed = np.log1p(counts) * self.idf
-        return weighed / np.maximum(np.linalg.norm(weighed, axis=-1, keepdims=True), 1e-12)
+        weighed = np.log1p(counts)
+        weighed *= self.idf
+        weighed /= np.maximum(np.sqrt(np.einsum("...i,...i->...", weighed, weighed))[..., None], 1e-12)
+        return weighed
 
 
 def _clusters(vectors: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
@@ -93,9 +95,11 @@ def fit(labelled: DataFrame, per_language: int = 400, clusters: int = 4, text_co
     found = sample.mapInPandas(vectors, "lang string, draw long, counts binary").where("counts is not null").toPandas().sort_values(["lang", "draw"])
     if found.empty:
         raise ValueError("no labelled rows to learn from")
-    counts = np.stack([np.frombuffer(x, np.float32) for x in found["counts"]])
-    model = Centroids(np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1, np.empty((0, DIMENSIONS)), [], 0.0)
+    counts = np.stack([np.frombuffer(x, np.float32) for x in found.pop("counts")])
+    idf = np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0))) + 1
+    model = Centroids(idf.astype(np.float32), np.empty((0, DIMENSIONS), np.float32), [], 0.0)
     weighed = model.weigh(counts)
+    del counts
     for lang, at in found.reset_index(drop=True).groupby("lang").indices.items():
         own = _clusters(weighed[at], clusters)
         model.vectors = np.vstack([model.vectors, own])
