@@ -39,5 +39,5 @@ def text_or_empty(name: str) -> Column:
 
 def bounded_batches(spark: SparkSession) -> SparkSession:
     """Bound what one batch sent to Python can hold, as texts may be very long."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(16 << 20))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
     return spark
