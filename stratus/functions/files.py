@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -56,3 +58,10 @@ def replace(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"{source} cannot be moved to {target}")
     if aside is not None:
         fs.delete(aside, False)
+
+
+def replace_all(spark: SparkSession, moves: list[tuple[str, str]], at_once: int = 32) -> None:
+    """Make many moves, several at once, as each mostly waits for the store; raises if any fails."""
+    with ThreadPoolExecutor(at_once) as pool:
+        for _ in pool.map(lambda move: replace(spark, *move), moves):
+            pass

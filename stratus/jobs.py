@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from stratus import schemas
 from stratus.functions import time as T
 from stratus.operators import keyed, lake, normalize, responses, topics
+from stratus.operators.versions import VersionedTable
 from stratus.plans import monitoring, weather
 from stratus.session import run_folder, use_utc
 from stratus.sources import requests
@@ -243,24 +244,27 @@ def store_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     return keyed.store_duplicate_keys(_store(spark, root))
 
 
-def _merged(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
-    obs = valid_observations(spark, root, "batch_id")
-    if as_of is not None:
-        obs = obs.where(F.col("ingest_ts") < F.to_timestamp(F.lit(as_of)))
-    return keyed.merge(_store(spark, root), obs)
+def _keyed_table(spark: SparkSession, root: str, table: str | None) -> tuple[VersionedTable, DataFrame]:
+    """The keyed table at path ``table`` and its rows; a table not there yet starts from the landed store."""
+    target = VersionedTable(table or f"{run_folder(spark, 'keyed-table')}/table")
+    rows = target.read(spark)
+    return target, _store(spark, root) if rows is None else rows
+
 
+def keyed_table_merge(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Merge every valid landed observation into the keyed table at path ``table``.
 
-def keyed_table_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Merge every valid landed observation into the keyed table and write the
-    result as a new table folder, complete before anyone reads it."""
-    out = f"{run_folder(spark, 'keyed-table')}/table"
-    _merged(spark, root).write.parquet(out)
-    return spark.read.schema(schemas.OBSERVATION_STORE).parquet(out)
+    Readers see the old version until the merged one is complete. Without a
+    path, the result goes to a table of this run.
+    """
+    target, rows = _keyed_table(spark, root, table)
+    return target.replace(keyed.merge(rows, valid_observations(spark, root, "batch_id")))
 
 
 def store_as_of(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The keyed table as it stood at landing time ``as_of`` (UTC)."""
-    return _merged(spark, root, as_of)
+    landed = valid_observations(spark, root, "batch_id").where(F.col("ingest_ts") < F.to_timestamp(F.lit(as_of)))
+    return keyed.merge(_store(spark, root), landed)
 
 
 def _applied(spark: SparkSession, root: str) -> DataFrame:
@@ -377,22 +381,30 @@ def lake_partition_stats(spark: SparkSession, root: str) -> DataFrame:
     return lake.partition_stats(_lake_rows(spark, root))
 
 
-def store_rebuild_from_lake(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild the keyed table from the lake's newest writes, keeping reviewers' notes."""
+def store_rebuild_from_lake(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Rebuild the keyed table at path ``table`` from the lake's newest writes, keeping reviewers' notes.
+
+    The rebuilt version takes the old one's place once it is complete.
+    """
+    target, rows = _keyed_table(spark, root, table)
     current = lake.from_lake_rows(lake.current_view(_lake_rows(spark, root)))
-    notes = keyed.store_current(_store(spark, root)).select(*keyed.KEY, "qc_note")
-    rebuilt = keyed.join_on_key(current, notes, "left").select(*schemas.STORE_COLUMNS)
-    out = f"{run_folder(spark, 'rebuilt-store')}/table"
-    rebuilt.write.parquet(out)
-    return spark.read.schema(schemas.OBSERVATION_STORE).parquet(out)
+    notes = keyed.store_current(rows).select(*keyed.KEY, "qc_note")
+    return target.replace(keyed.join_on_key(current, notes, "left").select(*schemas.STORE_COLUMNS))
 
 
-def store_lake_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """Append to a lake the stored rows whose key the lake lacks; return the appended rows."""
+def store_lake_backfill(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """Append to the lake below ``lake_root`` the stored rows whose key it lacks; return the appended rows.
+
+    Without a path, the landed copy of the lake says what is missing, and the
+    rows go to a lake of this run. The rows are settled in a table of their own
+    before the lake changes; a repeated run finds nothing more to append.
+    """
     out = run_folder(spark, "lake-backfill")
-    rows = lake.missing_from_lake(_store(spark, root), _lake_rows(spark, root))
-    lake.write_partitions(rows, out)
-    return lake.read(spark, out).drop("object_name")
+    there = lake.read(spark, lake_root) if lake_root else _lake_rows(spark, root)
+    lake.missing_from_lake(_store(spark, root), there).select(*lake.LAKE_COLUMNS).write.parquet(f"{out}/missing")
+    rows = spark.read.schema(schemas.LAKE).parquet(f"{out}/missing")
+    lake.write_partitions(rows, lake_root or f"{out}/lake")
+    return rows
 
 
 # Landed responses -----------------------------------------------------------
@@ -479,10 +491,6 @@ def _messages(spark: SparkSession, root: str) -> DataFrame:
     return read(spark, root, "event_messages")
 
 
-def event_topic_decode(spark: SparkSession, root: str, zone: str = T.DEFAULT_ZONE) -> DataFrame:
-    return topics.decode_events(_messages(spark, root), zone).drop("value")
-
-
 def event_topic_dedupe(spark: SparkSession, root: str) -> DataFrame:
     return topics.dedupe_events(topics.decode_events(_messages(spark, root)))
 

@@ -90,10 +90,12 @@ def write_rounds(rows: DataFrame, root: str, staging: str) -> int:
         .parquet(staging)
     )
     staged = files.matching(spark, f"{staging}/source=*/dt=*/hour=*/_object=*/*.parquet")
+    moves = []
     for path in staged:
         # .../source=S/dt=D/hour=H/_object=<name>/part-*.parquet
         source, dt, hour, name = path.split("/")[-5:-1]
-        files.replace(spark, path, f"{root}/weather/{source}/{dt}/{hour}/{name.split('=', 1)[1]}")
+        moves.append((path, f"{root}/weather/{source}/{dt}/{hour}/{name.split('=', 1)[1]}"))
+    files.replace_all(spark, moves)
     files.remove(spark, staging)
     return len(staged)
 

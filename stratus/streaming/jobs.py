@@ -273,15 +273,34 @@ def _keyed_result(out: str, key: list[str]):
     return result, apply
 
 
-def event_stream_hourly_windows(spark: SparkSession, root: str, watermark: str = "2 hours") -> DataFrame:
-    """Hourly weather per city from compact events, watermarked on broker time.
+def start_decode(
+    spark: SparkSession, landing: str, out: str, trigger_seconds: int | None = 60, zone: str = T.DEFAULT_ZONE
+) -> StreamingQuery:
+    """Decode the compact-event topic from its first message on.
 
-    Windows are aggregated in state and upserted into a keyed result table
-    each micro-batch; a window's state is dropped once the watermark passes
-    its end, after which its row is final.
+    Decoded events go to ``out/events``; messages that do not decode are set
+    aside in ``out/undecodable`` with their position and raw bytes. A replayed
+    micro-batch replaces its own folders.
     """
-    out = run_folder(spark, "event-windows")
-    events = _event_stream(spark, table_path(root, "event_messages")).withWatermark("kafka_ts", watermark)
+    use_utc(spark)
+
+    def apply(batch: DataFrame, epoch: int) -> None:
+        topics.decode_events(batch, zone).drop("value").write.mode("overwrite").parquet(f"{out}/events/epoch={epoch}")
+        topics.undecodable(batch).write.mode("overwrite").parquet(f"{out}/undecodable/epoch={epoch}")
+
+    messages = spark.readStream.schema(schemas.EVENT_MESSAGES).parquet(stream_source(landing))
+    writer = messages.writeStream.foreachBatch(apply).option("checkpointLocation", f"{out}/_checkpoint")
+    return _trigger(writer, trigger_seconds).start()
+
+
+def event_topic_decode(spark: SparkSession, root: str) -> DataFrame:
+    """Run the decoding stream over all messages; return the decoded events."""
+    out = run_folder(spark, "decoded-events")
+    start_decode(spark, table_path(root, "event_messages"), out, None).awaitTermination()
+    return spark.read.parquet(f"{out}/events").drop("epoch")
+
+
+def _hourly(events: DataFrame) -> DataFrame:
     agg = events.groupBy("city", F.window("kafka_ts", "1 hour")).agg(
         F.count(F.lit(1)).alias("events"),
         F.avg("temperature").alias("avg_temperature"),
@@ -289,20 +308,40 @@ def event_stream_hourly_windows(spark: SparkSession, root: str, watermark: str =
         F.max("temperature").alias("max_temperature"),
         F.avg("humidity").alias("avg_humidity"),
     )
-    rows = agg.select(
+    return agg.select(
         "city", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
         "events", "avg_temperature", "min_temperature", "max_temperature", "avg_humidity",
     )
-    result, apply = _keyed_result(f"{out}/windows", ["city", "window_start"])
-    q = (
-        rows.writeStream.outputMode("update")
-        .foreachBatch(apply)
-        .option("checkpointLocation", f"{out}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return result.read(spark)
+
+
+def start_hourly_windows(
+    spark: SparkSession, landing: str, out: str, trigger_seconds: int | None = 60, watermark: str = "2 hours"
+) -> StreamingQuery:
+    """Append each city's hourly weather to ``out/windows`` once, when the watermark on broker time passes the hour."""
+    events = _event_stream(spark, landing).withWatermark("kafka_ts", watermark)
+    writer = _hourly(events).writeStream.outputMode("append").format("parquet").option("path", f"{out}/windows")
+    return _trigger(writer.option("checkpointLocation", f"{out}/_checkpoint"), trigger_seconds).start()
+
+
+def hourly_windows(spark: SparkSession, landing: str, out: str) -> DataFrame:
+    """The windows that are closed, and those still open from the messages landed since.
+
+    All windows up to the end of the last closed one are closed, so only
+    later messages are read.
+    """
+    messages = spark.read.schema(schemas.EVENT_MESSAGES).parquet(landing)
+    closed = spark.read.schema(_hourly(topics.decode_events(messages)).schema).parquet(f"{out}/windows")
+    until = closed.agg(F.unix_micros(F.max("window_end"))).first()[0]
+    if until is not None:
+        messages = messages.where(F.col("timestamp") >= F.timestamp_micros(F.lit(until)))
+    return closed.unionByName(_hourly(topics.decode_events(messages)))
+
+
+def event_stream_hourly_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Run the hourly windows over all messages; return closed and open windows."""
+    out, landing = run_folder(spark, "event-windows"), table_path(root, "event_messages")
+    start_hourly_windows(spark, landing, out, None).awaitTermination()
+    return hourly_windows(spark, landing, out)
 
 
 def event_stream_latest_per_city(spark: SparkSession, root: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql.types import StringType
 
 from stratus.functions import files
 from stratus.operators.keyed import join_on_key
+from stratus.operators.versions import VersionedTable
 
 MESSAGE_SCHEMA = "seq bigint, topic string, value string"
 SNAPSHOT_SCHEMA = "object_key string, body string, request_city string, fetched_at timestamp, seq bigint, slug string"
@@ -72,10 +73,12 @@ def write_snapshots(snapshots: DataFrame, path: str) -> None:
     texts = chosen.select(indented(F.col("body")).alias("value"), F.base64(F.encode("object_key", "UTF-8")).alias("_key"))
     texts = texts.withColumn("_key", F.translate("_key", "/+=\r\n", "_-"))
     texts.repartition("_key").write.option("maxRecordsPerFile", 0).partitionBy("_key").text(f"{staging}/objects")
+    moves = []
     for file in files.matching(spark, f"{staging}/objects/_key=*/*.txt"):
         key = file.split("/")[-2].removeprefix("_key=")
         key = base64.urlsafe_b64decode(key + "=" * (-len(key) % 4)).decode()
-        files.replace(spark, file, f"{path}/{key}")
+        moves.append((file, f"{path}/{key}"))
+    files.replace_all(spark, moves)
     (
         chosen.repartition("slug")
         .write.mode("overwrite")
@@ -101,35 +104,25 @@ def newer_snapshots(batch: DataFrame, current: DataFrame | None) -> DataFrame:
     return j.where(F.col("_cur").isNull() | (F.struct("fetched_at", "seq") > F.col("_cur"))).drop("_cur")
 
 
-class KeyedResult:
+class KeyedResult(VersionedTable):
     """A small result table kept current by a stream: rows replaced by key.
 
     Each micro-batch writes a complete new version folder, built from the
-    newest complete version of an earlier micro-batch. Readers see the newest
-    complete version, and a replayed micro-batch rewrites its own. Only a
-    missing folder counts as an empty table; any other error is raised. The
-    versions that a run no longer needs are removed if it wrote them itself.
+    newest complete version of an earlier micro-batch, and a replayed
+    micro-batch rewrites its own. The versions that a run no longer needs are
+    removed if it wrote them itself.
     Meant for tables bounded by the number of keys (cities, windows), not by
     the data.
     """
 
     def __init__(self, path: str, key: list[str]):
-        self.path = path.rstrip("/")
+        super().__init__(path)
         self.key = key
         self.made: list[int] = []
 
-    def _newest(self, spark: SparkSession, below: int | None = None) -> str | None:
-        done = [int(p.split("/")[-2].removeprefix("v=")) for p in files.matching(spark, f"{self.path}/v=*/_SUCCESS")]
-        done = [v for v in done if below is None or v < below]
-        return f"{self.path}/v={max(done)}" if done else None
-
-    def read(self, spark: SparkSession) -> DataFrame | None:
-        version = self._newest(spark)
-        return spark.read.parquet(version) if version else None
-
     def upsert(self, updates: DataFrame, epoch: int) -> None:
         spark = updates.sparkSession
-        base = self._newest(spark, below=epoch)
+        base = self.newest(spark, below=epoch)
         merged = updates
         if base is not None:
             current = spark.read.parquet(base)

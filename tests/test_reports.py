@@ -5,6 +5,7 @@ import json
 from pyspark.sql import functions as F
 
 from stratus import jobs
+from stratus.streaming import jobs as streams
 
 
 def test_cycle_report_matches_manifest(spark, data_dir):
@@ -37,5 +38,5 @@ def test_event_decode_matches_python(spark, data_dir):
         t = doc.get("temperature")
         temp = float(t) if isinstance(t, (int, float)) and not isinstance(t, bool) else None
         expected[(m["partition"], m["offset"])] = (city, temp)
-    got = {(r["partition"], r["offset"]): (r["city"], r["temperature"]) for r in jobs.event_topic_decode(spark, root).collect()}
+    got = {(r["partition"], r["offset"]): (r["city"], r["temperature"]) for r in streams.event_topic_decode(spark, root).collect()}
     assert got == expected
