@@ -26,6 +26,9 @@ from stratus.llm.tables import small, written
 #: Words of the k-mers from which a window's anchor is chosen.
 KMER = 8
 
+#: Keys that are joined by broadcast at most, as they are the most frequent ones.
+MOST_HOT = 100_000
+
 
 def _paths(numbers: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     """Anchor, body, first window and number of windows of each path of a text."""
@@ -73,16 +76,28 @@ def _read_edges(window: int):
     return run
 
 
+def _among(rows: DataFrame, found: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows whose `keys` are in `found`, which counts the rows of each key in `copies`.
+
+    Fewer than `MOST_HOT` keys can have more than that part of all rows. They
+    are broadcast, so that no task gets all rows of a frequent key.
+    """
+    many = rows.count() // MOST_HOT
+    hot = F.broadcast(found.where(F.col("copies") > many).select(*keys))
+    rest = found.where(F.col("copies") <= many).select(*keys)
+    return rows.join(hot, keys, "left_semi").unionByName(rows.join(hot, keys, "left_anti").join(rest, keys, "left_semi"))
+
+
 def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     """`key`, `first` and `count` of stretches of windows whose words also start elsewhere."""
     paths = written(texts.mapInArrow(_find_paths(window), "anchor long, body long, key long, first int, count int"), "paths")
-    shared = paths.groupBy("anchor").count().where("count > 1").select("anchor")
-    paths = written(paths.join(shared, "anchor", "left_semi"), "shared-paths")
+    shared = paths.groupBy("anchor").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    paths = written(_among(paths, shared, ["anchor"]), "shared-paths")
     bodies = written(paths.groupBy("anchor", "body").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "first", "count")).alias("source")), "path-bodies")
-    whole = paths.join(bodies.where("copies > 1").select("anchor", "body"), ["anchor", "body"], "left_semi").select("key", "first", "count")
+    whole = _among(paths, bodies.where("copies > 1"), ["anchor", "body"]).select("key", "first", "count")
 
-    branching = bodies.groupBy("anchor").count().where("count > 1").select("anchor")
-    open_paths = bodies.join(branching, "anchor", "left_semi").select("anchor", "source.*")
+    branching = bodies.groupBy("anchor").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    open_paths = _among(bodies.drop("copies"), branching, ["anchor"]).select("anchor", "source.*")
     asked = written(open_paths.groupBy("key").agg(F.collect_list(F.struct("anchor", "first", "count")).alias("asked")), "branching-paths")
     sources = texts.join(small(asked), "key").select("key", "text", "asked")
     edges = written(sources.mapInArrow(_read_edges(window), "anchor long, edge long, key long, first int").distinct(), "edges")

@@ -91,7 +91,9 @@ def test_exact_duplicates(spark, corpus, monkeypatch):
             assert got[i][1:] == (min(rows)[1], len(rows), i == min(rows)[1], hashlib.sha256(bare.encode()).hexdigest())
 
 
-def test_repeated_spans(spark, corpus):
+@pytest.mark.parametrize("hot", [10, 100_000])
+def test_repeated_spans(spark, corpus, monkeypatch, hot):
+    monkeypatch.setattr(repeated_spans, "MOST_HOT", hot)
     k, words = 35, [(t or "").encode().split() for t in corpus]
     seen = Counter(tuple(w[i : i + k]) for w in words for i in range(len(w) - k + 1))
     got = by_id(repeated_spans.remove_repeated(table(spark, corpus), window=k, with_text=True))
