@@ -6,7 +6,14 @@ import math
 import re
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
-
+from itertools import groupby
+
+#: Elements that frame the page; they are never judged.
+FRAME = ("#page", "html", "body")
+#: Name of the elements that hold text standing straight in the frame, with the inline elements around it.
+RUN = "run"
+#: Elements that an article without an element of its own consists of.
+PROSE = frozenset((RUN, *"p h1 h2 h3 h4 h5 h6 ul ol blockquote pre table figure".split()))
 #: Elements that begin a new block of text.
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
@@ -85,12 +92,48 @@ class _Builder(HTMLParser):
         self.elements[self.open[-1]].pieces.append(data)
 
 
+def _enclose_runs(elements: list[Element]) -> list[Element]:
+    """Put each run of text and inline elements that stands straight in the frame into an element of its own.
+
+    Elements with blocks inside end a run, as blocks do. A page without any
+    element is left as it is.
+    """
+    frames = [e for e in elements if e.name in FRAME]
+    if len(elements) == 1 or not any(isinstance(p, str) and p.strip() for e in frames for p in e.pieces):
+        return elements
+    apart = [e.name in BLOCKS or e.name in ("head", RUN) for e in elements]
+    for i in range(len(elements) - 1, 0, -1):
+        above = elements[i].parent
+        apart[above] |= apart[i] and elements[above].name not in HIDDEN
+    for e in frames:
+        pieces: list = []
+        for ends, group in groupby(e.pieces, lambda p: not isinstance(p, str) and apart[p]):
+            run = list(group)
+            if not ends and any(isinstance(p, str) and p.strip() for p in run):
+                run = [Element(RUN, [f"<{RUN}>"], 0, 0, pieces=run)]
+            pieces += run
+        e.pieces = pieces
+    found: list[Element] = []
+    todo = [(elements[0], -1)]
+    while todo:  # number the elements anew, in page order
+        e, e.parent = todo.pop()
+        e.depth, e.children = found[e.parent].depth + 1 if found else 0, []
+        if found:
+            found[e.parent].children.append(len(found))
+        todo += [(p if isinstance(p, Element) else elements[p], len(found)) for p in reversed(e.pieces) if not isinstance(p, str)]
+        found.append(e)
+    for e in found:
+        numbers = iter(e.children)
+        e.pieces = [p if isinstance(p, str) else next(numbers) for p in e.pieces]
+    return found
+
+
 def parse(html: str) -> list[Element]:
     """The elements of a page in page order; parents come before their children. Broken markup is taken as it stands."""
     builder = _Builder()
     builder.feed(html)
     builder.close()
-    elements = builder.elements
+    elements = _enclose_runs(builder.elements)
     for e in reversed(elements):
         e.chars += sum(len(p.strip()) for p in e.pieces if isinstance(p, str)) if e.name not in HIDDEN else -e.chars
         if e.name == "a":
@@ -105,8 +148,10 @@ def features(elements: list[Element], weight: dict[str, float]) -> list[list[flo
     """One row per element: subtree density, attribute words, depth and siblings.
 
     `weight` gives how far an attribute word or element name speaks for an article (above 0)
-    or against it. An element also knows the worst and best of its ancestors.
+    or against it. An element also knows the worst and best of its ancestors, and a run of bare
+    text how much of the text beside it is prose without a container.
     """
+    prose = {i: sum(elements[c].chars for c in elements[i].children if elements[c].name in PROSE) for i in {e.parent for e in elements if e.name == RUN}}
     rows: list[list[float]] = []
     kept: list[tuple[float, float]] = []
     place = {c: i for e in elements for i, c in enumerate(e.children)}
@@ -130,6 +175,7 @@ def features(elements: list[Element], weight: dict[str, float]) -> list[list[flo
                 math.log(siblings),
                 e.chars / max(1, parent.chars),
                 sum(elements[c].name == e.name for c in parent.children[:50]) / min(50, siblings),
+                prose[e.parent] / max(1, parent.chars) if e.name == RUN else 0.0,
                 *(float(e.name == n) for n in NAMED),
                 *(float(parent.name == n) for n in NAMED[:8]),
             ]

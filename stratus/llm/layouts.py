@@ -4,7 +4,8 @@ A layout is composed from a rule: page furniture of the kinds below before,
 beside, inside and after an article, with the element names and attribute
 words that page authors give them. The texts are random letters, so a model
 learns from structure and never from words. Elements carry ``data-main="1"``
-or ``"0"`` as their label; descendants inherit it.
+or ``"0"`` as their label; descendants inherit it. Text that stands straight in
+the page's frame is written in an element ``run``, which carries its label.
 """
 
 from __future__ import annotations
@@ -56,7 +57,7 @@ def _furniture(draw: random.Random, kind: str) -> str:
     return f'<{name}{attributes} data-main="0">{inner}</{name}>'
 
 
-def _article(draw: random.Random) -> str:
+def _article(draw: random.Random) -> list[str]:
     blocks = [f"<h1>{_text(draw, 1, 12)}</h1>"] * (draw.random() < 0.8)
     for _ in range(draw.choice([0, 1, 2, 4, 8, 16])):
         name = draw.choice(["p"] * 12 + ["h2", "h3", "blockquote", "pre", "ul", "ol", "table", "div", "section", "figure"])
@@ -72,14 +73,42 @@ def _article(draw: random.Random) -> str:
     for kind in ("advert", "share", "comments", "form", "sidebar", "notice"):
         if draw.random() < 0.12:
             blocks.insert(draw.randint(0, len(blocks)), _furniture(draw, kind))
-    return "".join(blocks)
+    return blocks
+
+
+def _frame_furniture(draw: random.Random) -> str:
+    """Links or a short line straight in the frame."""
+    inner = draw.choice([" | ", " ", "<br>"]).join(f'<a href="/x">{_text(draw, 1, 3)}</a>' for _ in range(draw.randint(1, 9))) if draw.random() < 0.6 else "&copy; " + _text(draw, 1, 8)
+    return f'<run data-main="0">{draw.choice(["", "", "- "])}{inner}</run>'
+
+
+def _frame_page(draw: random.Random) -> str:
+    """A page whose article has no element of its own: its blocks and bare text stand straight in the frame."""
+    bare = draw.choice([0.3, 0.7, 1.0])
+    article = ""
+    for block in _article(draw) or [f"<p>{_text(draw, 1, 120)}</p>"]:
+        if block.startswith("<p>") and draw.random() < bare:
+            block = f'<run data-main="1">{block[3:-4].replace("<b>", "")}</run>'
+        elif "data-main" not in block.partition(">")[0]:
+            block = block.replace(">", ' data-main="1">', 1)
+        article += block
+    article = article.replace('</run><run data-main="1">', draw.choice(["<br>", "<br><br>"]))
+    if draw.random() < 0.4:
+        return article
+    before = "".join(_furniture(draw, k) for k in ("header", "menu", "notice", "advert") if draw.random() < 0.3)
+    after = "".join(_furniture(draw, k) for k in ("comments", "sidebar", "footer") if draw.random() < 0.3)
+    before += f"{_frame_furniture(draw)}<hr>" * (draw.random() < 0.3)
+    after += f"<hr>{_frame_furniture(draw)}" * (draw.random() < 0.3)
+    return f"<html><head><title>x</title></head><body>{before}{article}{after}</body></html>"
 
 
 def page(seed: int) -> str:
-    """One labelled page."""
+    """One labelled page; every fifth has its article straight in the frame."""
     draw = random.Random(seed)
+    if seed % 5 == 4:
+        return _frame_page(draw)
     name = draw.choice(["article", "article", "main", "div", "div", "section"])
-    body = f'<{name}{_attributes(draw, ARTICLE_WORDS, 0.7)} data-main="1">{_article(draw)}</{name}>'
+    body = f'<{name}{_attributes(draw, ARTICLE_WORDS, 0.7)} data-main="1">{"".join(_article(draw))}</{name}>'
     beside = [_furniture(draw, k) for k in ("sidebar", "advert", "comments", "share") if draw.random() < 0.35]
     draw.shuffle(beside)
     cut = draw.randint(0, len(beside))
@@ -88,4 +117,11 @@ def page(seed: int) -> str:
         middle = f'<{draw.choice(["div", "main", "section"])}{_attributes(draw, ARTICLE_WORDS, 0.6)}>{middle}</div>'
     before = "".join(_furniture(draw, k) for k in ("header", "menu", "notice", "advert", "form") if draw.random() < 0.45)
     after = "".join(_furniture(draw, k) for k in ("comments", "sidebar", "notice", "footer") if draw.random() < 0.4)
+    bare = draw.random()
+    if bare < 0.1:  # a stray closing tag leaves the end of an article in the frame
+        after = f'<run data-main="1">{_text(draw, 20, 120)}</run>{after}'
+    elif bare < 0.5:
+        after = draw.choice([_frame_furniture(draw) + after, after + "<hr>" + _frame_furniture(draw)])
+    elif bare < 0.6:
+        before = _frame_furniture(draw) + before
     return f"<html><head><title>x</title></head><body>{before}{middle}{after}</body></html>"

@@ -17,8 +17,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from stratus.llm import dom, layouts
 
-#: Elements that frame the page; they are never dropped, and their own text is none of the article's.
-FRAME = ("#page", "html", "body")
+#: Log odds given to runs of bare text: a lost sentence of the article weighs more than a line too many.
+RUN_ODDS = 1.0
 
 
 @dataclass
@@ -65,7 +65,7 @@ def _flat(node) -> tuple[np.ndarray, ...]:
     return np.array(feature), np.array(threshold), np.array(left), np.array(right), np.array(value)
 
 
-def fit(spark: SparkSession, pages: int = 400, trees: int = 12, depth: int = 5) -> MainTextModel:
+def fit(spark: SparkSession, pages: int = 500, trees: int = 12, depth: int = 5) -> MainTextModel:
     """Learn from `pages` labelled layouts; their number bounds the cost."""
     parsed = [dom.parse(layouts.page(seed)) for seed in range(pages)]
     words = _word_weights(parsed)
@@ -91,12 +91,13 @@ def choose(elements: list[dom.Element], log_odds: Sequence[float]) -> list[bool]
     """The likeliest choice in which nothing is kept below a dropped element.
 
     An element is dropped with all below it, or kept while its children choose
-    for themselves; the sum of the log odds decides, from the leaves up.
+    for themselves; the sum of the log odds decides, from the leaves up. Inline
+    elements in a run of bare text stay with it, so that no sentence has a hole.
     """
     dropped, kept = [0.0] * len(elements), [0.0] * len(elements)
     for i in range(len(elements) - 1, -1, -1):
         e = elements[i]
-        own = log_odds[i] if e.chars else 0.0
+        own = log_odds[i] + RUN_ODDS * (e.name == dom.RUN) if e.chars else 0.0
         dropped[i] -= own
         kept[i] += own
         if e.parent >= 0:
@@ -104,7 +105,10 @@ def choose(elements: list[dom.Element], log_odds: Sequence[float]) -> list[bool]
             kept[e.parent] += max(dropped[i], kept[i])
     choice: list[bool] = []
     for i, e in enumerate(elements):
-        choice.append(e.parent < 0 or choice[e.parent] and (e.name in FRAME or kept[i] >= dropped[i]))
+        # a run that holds all of the page's text has nothing around it
+        alone = e.name == dom.RUN and e.chars == elements[0].chars
+        bound = alone or e.parent < 0 or e.name in dom.FRAME or elements[e.parent].name == dom.RUN
+        choice.append((e.parent < 0 or choice[e.parent]) and (bound or kept[i] >= dropped[i]))
     return choice
 
 
@@ -116,9 +120,7 @@ def main_texts(pages: Sequence[str | None], model: MainTextModel) -> list[str]:
     for elements in parsed:
         keep = choose(elements, log_odds[start : start + len(elements)].tolist())
         start += len(elements)
-        # text straight in the page's frame belongs to no element that was judged
-        inside = [k and (e.name not in FRAME or len(elements) == 1) for k, e in zip(keep, elements)]
-        texts.append("\n".join(dom.blocks(elements, inside)))
+        texts.append("\n".join(dom.blocks(elements, keep)))
     return texts
 
 

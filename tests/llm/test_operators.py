@@ -14,7 +14,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stratus.llm import bpe, encoding, exact_dedup, graph, language_id, layouts, main_text, mixing, repeated_spans, secrets, similar_texts, similar_vectors
+from stratus.llm import bpe, dom, encoding, exact_dedup, graph, language_id, layouts, main_text, mixing, repeated_spans, secrets, similar_texts, similar_vectors
 
 ODD = [None, "", " \n\t", "a", "Zoë 🙂 漢字 1234 !?'re", "x" * 5000, "same text here", "same text here", "same  text\nhere "]
 SCHEMA = "doc_id long, text string, lang string, source string, id string, key string, node string"
@@ -202,6 +202,30 @@ def test_main_text(spark):
     assert right >= 95
 
 
+def test_main_text_straight_in_the_frame(spark):
+    model = main_text.fit(spark)
+    long = " ".join(["A sentence of the article, with enough words to be read by someone."] * 5)
+    menu = '<nav><a href="/">Home</a> <a href="/a">About</a></nav>'
+    pages = {
+        "<html><body>Long article<br>second line</body></html>": "Long article second line",
+        "Long article <b>x</b> more": "Long article x more",
+        f"<html><body>{menu}<h1>Title</h1>{long} <a href='/b'>a link</a> {long}<h2>Next</h2>{long}</body></html>": f"Title\n{long} a link {long}\nNext\n{long}",
+        f"<html><body>{menu}<div class='content'><p>{long}</p></div></div>{long}</body></html>": f"{long}\n{long}",
+        f"<html><body>{menu}<article><p>{long}</p></article><hr>&copy; me</body></html>": long,
+    }
+    assert main_text.main_texts(list(pages), model) == list(pages.values())
+    right = 0
+    for seed in range(5004, 5504, 5):  # unseen layouts of this kind, with their bare text unmarked
+        html = layouts.page(seed)
+        elements, label = dom.parse(html), []
+        for e in elements:
+            label.append(e.main or (label[e.parent] if e.parent >= 0 else None))
+        article = " ".join(dom.blocks(elements, [x == "1" for x in label])).split()
+        found = " ".join(main_text.main_texts([re.sub("</?run[^>]*>", "", html)], model)).split()
+        right += not Counter(article) - Counter(found)
+    assert right >= 95
+
+
 def test_components(spark):
     draw = random.Random(4)
     edges = [(i, i + 1) for i in range(60)] + [(draw.randrange(100, 200), draw.randrange(100, 200)) for _ in range(60)]
