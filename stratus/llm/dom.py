@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from itertools import groupby
@@ -155,6 +156,7 @@ def features(elements: list[Element], weight: dict[str, float]) -> list[list[flo
     rows: list[list[float]] = []
     kept: list[tuple[float, float]] = []
     place = {c: i for e in elements for i, c in enumerate(e.children)}
+    alike = [Counter([elements[c].name for c in e.children]) if e.children else {} for e in elements]
     for number, e in enumerate(elements):
         own = [weight.get(w, 0.0) for w in e.words] or [0.0]
         above = kept[e.parent] if e.parent >= 0 else (0.0, 0.0)
@@ -174,7 +176,7 @@ def features(elements: list[Element], weight: dict[str, float]) -> list[list[flo
                 place.get(number, 0) / siblings,
                 math.log(siblings),
                 e.chars / max(1, parent.chars),
-                sum(elements[c].name == e.name for c in parent.children[:50]) / min(50, siblings),
+                alike[e.parent][e.name] / siblings if e.parent >= 0 else 0.0,
                 prose[e.parent] / max(1, parent.chars) if e.name == RUN else 0.0,
                 *(float(e.name == n) for n in NAMED),
                 *(float(parent.name == n) for n in NAMED[:8]),

@@ -226,6 +226,12 @@ def test_main_text_straight_in_the_frame(spark):
     assert right >= 95
 
 
+def test_sibling_share_counts_all_siblings():
+    elements = dom.parse("<ul>" + "<li>x</li>" * 60 + "<p>x</p>" * 60 + "</ul>")
+    rows = dom.features(elements, {})
+    assert {row[12] for e, row in zip(elements, rows) if e.parent >= 0 and elements[e.parent].name == "ul"} == {0.5}
+
+
 def test_components(spark):
     draw = random.Random(4)
     edges = [(i, i + 1) for i in range(60)] + [(draw.randrange(100, 200), draw.randrange(100, 200)) for _ in range(60)]
