@@ -15,6 +15,12 @@ from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField,
 #: Hashed dimensions of the n-gram vectors.
 DIMENSIONS = 8192
 
+#: Distinct n-grams from which on a text's cosine hardly grows; shorter texts reach less, about in proportion.
+FULL_TEXT = 400
+
+#: Share of the lowest cosine in the sample that is still accepted; a whole table reaches lower than its sample.
+MARGIN = 0.5
+
 #: Language of a text without letters.
 UNDETERMINED = "und"
 
@@ -48,12 +54,12 @@ def ngram_counts(text: str | None) -> np.ndarray | None:
 
 @dataclass
 class Centroids:
-    """A fitted model: idf weights, unit centroids with their languages, and the least cosine accepted."""
+    """A fitted model: idf weights, unit centroids with their languages, and the least cosine each accepts of a full text."""
 
     idf: np.ndarray
     vectors: np.ndarray
     languages: list[str]
-    least: float
+    least: np.ndarray
 
     def weigh(self, counts: np.ndarray) -> np.ndarray:
         weighed = np.log1p(counts)
@@ -74,6 +80,26 @@ def _clusters(vectors: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
     return centres
 
 
+def fullness(counts: np.ndarray) -> np.ndarray:
+    """How much of a full text's cosine each row of counts can reach, up to 1."""
+    return np.minimum(1, np.count_nonzero(counts, axis=-1) / FULL_TEXT)
+
+
+def _least_cosine(vectors: np.ndarray, full: np.ndarray, clusters: int, folds: int = 4) -> float:
+    """The least cosine that a language's centroids accept of a full text.
+
+    It lies below those of all its rows, each compared with clusters that were
+    made without it.
+    """
+    if len(vectors) <= folds:
+        return 0.0  # too few rows to tell
+    reached = np.ones(len(vectors))
+    for fold in range(folds):
+        out = np.arange(len(vectors)) % folds == fold
+        reached[out] = (vectors[out] @ _clusters(vectors[~out], clusters).T).max(axis=1) / full[out]
+    return MARGIN * min(1.0, reached.min())
+
+
 def fit(labelled: DataFrame, per_language: int = 400, clusters: int = 4, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id") -> Centroids:
     """Fit centroids on about `per_language` labelled rows of each language, chosen by a hash of their id.
 
@@ -97,13 +123,14 @@ def fit(labelled: DataFrame, per_language: int = 400, clusters: int = 4, text_co
         raise ValueError("no labelled rows to learn from")
     counts = np.stack([np.frombuffer(x, np.float32) for x in found.pop("counts")])
     idf = np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0))) + 1
-    model = Centroids(idf.astype(np.float32), np.empty((0, DIMENSIONS), np.float32), [], 0.0)
-    weighed = model.weigh(counts)
+    model = Centroids(idf.astype(np.float32), np.empty((0, DIMENSIONS), np.float32), [], np.empty(0))
+    weighed, full = model.weigh(counts), fullness(counts)
     del counts
     for lang, at in found.reset_index(drop=True).groupby("lang").indices.items():
         own = _clusters(weighed[at], clusters)
         model.vectors = np.vstack([model.vectors, own])
         model.languages += [lang] * len(own)
+        model.least = np.append(model.least, [_least_cosine(weighed[at], full[at], clusters)] * len(own))
     return model
 
 
@@ -111,8 +138,8 @@ def identify(df: DataFrame, model: Centroids, least_cosine: float = 0.1, id_col:
     """The language of every text by its nearest centroid.
 
     Per row: `id_col`, `lang_pred`, `score` (the cosine, 0 to 1) and `rejected`:
-    true where the nearest centroid is farther than `least_cosine` allows, and
-    where the text is null or has no letter, which also makes it `und` with
+    true where the nearest centroid is farther than it accepts for a text of
+    this length, or than `least_cosine` allows for any, and where the text is null or has no letter, which also makes it `und` with
     score 0. Ties go to the language first in the alphabet.
     """
     sent = df.sparkSession.sparkContext.broadcast(model)
@@ -124,11 +151,13 @@ def identify(df: DataFrame, model: Centroids, least_cosine: float = 0.1, id_col:
                 b = whole.iloc[start : start + 256]
                 counts = [ngram_counts(t) for t in b["text"]]
                 blank = np.array([c is None for c in counts], bool)
-                cosines = model.weigh(np.stack([np.zeros(DIMENSIONS) if c is None else c for c in counts])) @ model.vectors.T
+                rows = np.stack([np.zeros(DIMENSIONS) if c is None else c for c in counts])
+                cosines = model.weigh(rows) @ model.vectors.T
                 best, score = cosines.argmax(axis=1), np.clip(cosines.max(axis=1), 0, 1)
+                least = np.maximum(least_cosine, model.least[best] * fullness(rows))
                 languages = np.array(model.languages, object)[best]
                 languages[blank] = UNDETERMINED
-                yield pd.DataFrame({id_col: b["id"], "lang_pred": languages, "score": np.where(blank, 0.0, score), "rejected": blank | (score < least_cosine)})
+                yield pd.DataFrame({id_col: b["id"], "lang_pred": languages, "score": np.where(blank, 0.0, score), "rejected": blank | (score < least)})
 
     schema = StructType([StructField(id_col, df.schema[id_col].dataType), StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("rejected", BooleanType())])
     return df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(run, schema)

@@ -150,6 +150,16 @@ def test_language_of_held_out_texts(spark, data_dir):
     assert [odd[i]["lang_pred"] for i in range(3)] == ["und"] * 3 and all(r["rejected"] for r in odd.values())
 
 
+@pytest.mark.parametrize("unknown", ["de", "es", "fr"])
+def test_unlearned_language_is_rejected(spark, data_dir, unknown):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    model = language_id.fit(docs.where(F.col("lang") != unknown).where("doc_id % 4 <> 1"))
+    found = language_id.identify(docs.where("length(text) > 1000"), model).join(docs, "doc_id")
+    foreign = found.where(F.col("lang") == unknown)
+    assert foreign.where("rejected").count() > 0.95 * foreign.count() > 0
+    assert found.where(F.col("lang") != unknown).where("doc_id % 4 = 1 and rejected").count() == 0
+
+
 def test_mix_meets_its_targets(spark, monkeypatch):
     monkeypatch.setattr(mixing, "GROUP", 50)  # several levels of the reduction tree
     texts = [None, "", *("w " * (1 + i % 37) for i in range(3000))]
