@@ -94,13 +94,25 @@ def round_trip(df: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col:
     return df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(run, schema)
 
 
+def _cut(pieces: list[str], counts: list[int], limit: int, table: bpe.PrefixTable) -> int:
+    """Code points of the longest start of a text within `limit` tokens; `counts` are those up to each piece's end."""
+    crossing = begin = bisect_right(counts, limit)
+    if pieces[crossing] in table.vocabulary.special:
+        return sum(map(len, pieces[:crossing]))
+    while begin and pieces[begin - 1].isspace():  # a cut in white space joins it
+        begin -= 1
+    before = counts[begin - 1] if begin else 0
+    inside = prefix_token_counts("".join(pieces[begin : crossing + 1]), table)
+    return sum(map(len, pieces[:begin])) + max(n for n, count in enumerate(inside) if before + count <= limit)
+
+
 def count_tokens(df: DataFrame, tokenizer_path: str, limit: int = 1024, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Exact token counts of every text, and where a budget of `limit` tokens would cut it.
 
     `tokenizer_path` is a JSON tokenizer file with a byte-level BPE model; its
     special tokens count as one where their strings stand in a text. Per row:
     `id_col`, `n_bytes`, `n_tokens`, `over_limit` and `cut_chars`, the code
-    points of the longest run of whole pieces from the start within the budget.
+    points of the longest start of the text within the budget.
     A null text is an empty one.
     """
     tokenizer = _file(df, tokenizer_path)
@@ -116,7 +128,7 @@ def count_tokens(df: DataFrame, tokenizer_path: str, limit: int = 1024, id_col:
                 n, cut = sum(map(table.__getitem__, pieces)), len(text)
                 if n > limit:
                     counts = list(accumulate(map(table.__getitem__, pieces)))
-                    cut = sum(map(len, pieces[: bisect_right(counts, limit)]))
+                    cut = _cut(pieces, counts, limit, table)
                 rows.append((key, len(text.encode()), n, n > limit, cut))
             yield pd.DataFrame(rows, columns=[id_col, "n_bytes", "n_tokens", "over_limit", "cut_chars"])
 

@@ -70,6 +70,15 @@ def test_token_counts_equal_the_library(spark, tokenizers):
         assert len(library.encode((t or "")[: got[i]["cut_chars"]], add_special_tokens=False).ids) <= 100 or "endoftext" in t
 
 
+def test_cut_inside_a_piece(spark, tokenizers):
+    path = encoding.tokenizer_file("byte_bpe_50k.json", tokenizers)
+    library = Tokenizer.from_file(path)
+    texts = ["qzxjkv" * 60, "one two " + "qzxjkv" * 60, "a \n\n  b's  c" * 40, "漢字" * 90]
+    got = by_id(encoding.count_tokens(table(spark, texts), path, limit=50))
+    for i, t in enumerate(texts):
+        assert got[i]["cut_chars"] == max(n for n in range(len(t) + 1) if len(library.encode(t[:n], add_special_tokens=False).ids) <= 50)
+
+
 def test_prefix_counts_equal_encoding_every_prefix(tokenizers):
     path = encoding.tokenizer_file("byte_bpe_50k.json", tokenizers)
     library = Tokenizer.from_file(path)
