@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm import encoding, exact_dedup, language_id, main_text, mixing, repeated_spans, secrets, similar_texts, similar_vectors
+from stratus.llm import encoding, exact_dedup, language_id, main_text, mixing, repeated_spans, resharding, secrets, similar_texts, similar_vectors
 from stratus.llm.tables import bounded_batches
 from stratus.session import use_utc
 
@@ -69,3 +69,10 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Exact token counts of every document, against a budget of 1024 tokens."""
     return encoding.count_tokens(_table(spark, root, "documents"), encoding.tokenizer_file("byte_bpe_50k.json"), limit=1024)
+
+
+def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The documents' files turned into 24 shards of equal bytes, moving the fewest; and each document's place in them."""
+    docs = _table(spark, root, "documents").withColumn("_file", F.col("_metadata.file_path"))
+    places = resharding.listed(resharding.reshard(docs, "_file", shards=24))
+    return places.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
