@@ -12,7 +12,7 @@ from itertools import accumulate, chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
@@ -29,6 +29,10 @@ def _prefix_table(tokenizer: bytes) -> bpe.PrefixTable:
     return bpe.PrefixTable(bpe.merges_file(tokenizer))
 
 
+#: White space from some place in a text on.
+_BLANKS = re.compile(r"\s*")
+
+
 def _file(df: DataFrame, path: str):
     """A vocabulary file's content (about a megabyte), sent once to each executor."""
     with open(path, "rb") as f:
@@ -142,29 +146,48 @@ def prefix_token_counts(text: str, table: bpe.PrefixTable) -> list[int]:
     """counts[n] is the exact token count of the first n code points, without special tokens.
 
     Cutting a text changes how its end splits into pieces only inside a run of
-    white space and inside a contraction such as 're; both are counted anew
-    from where they begin.
+    white space and inside a contraction such as 're. A run is counted once, from
+    where it begins, so the work grows with the length of the text.
     """
-    counts, before, blank_from, blank_before = [0], 0, None, 0
+    counts, before, blank = [0], 0, None
     for piece in bpe.splitter(table.vocabulary)(text):
-        at = len(counts) - 1
-        if piece[0].isspace() and blank_from is None:
-            blank_from, blank_before = at, before
+        ends = list(accumulate(len(c.encode()) for c in piece))
+        led = len(piece) - len(piece.lstrip())
+        if led and blank is None:
+            blank, blank_before, passed = table.prefixes(_BLANKS.match(text, len(counts) - 1)[0].encode()), before, 0
         by_byte = table.prefixes(piece.encode())
-        for n in range(1, len(piece) + 1):
-            head = piece[:n]
-            if head.isspace():
-                counts.append(blank_before + table[text[blank_from : at + n]])
-            elif re.fullmatch("'(r|v|l)", head) and len(piece) == 3:
-                counts.append(before + 2)
-            else:
-                counts.append(before + by_byte[len(head.encode())])
+        counts += [blank_before + blank[passed + end] for end in ends[:led]]
+        counts += [before + by_byte[end] for end in ends[led:]]
+        if piece in ("'re", "'ve", "'ll"):
+            counts[-2] = before + 2
         before += by_byte[-1]
-        if not piece.isspace():
-            blank_from = None
+        passed, blank = (passed + ends[-1], blank) if led == len(piece) else (0, None)
     return counts
 
 
+def store_prefix_counts(df: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """`id_col` and `counts` of every text: counts[n] is the exact token count of its first n code points.
+
+    Any budget can be answered from this table, see `within_budget`; the texts
+    are not encoded again. Special tokens' strings count as ordinary text.
+    """
+    tokenizer = _file(df, tokenizer_path)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        table = _prefix_table(tokenizer.value)
+        for b in batches:
+            for key, text in zip(b["id"], b["text"]):
+                yield pd.DataFrame({id_col: [key], "counts": [prefix_token_counts(text or "", table)]})
+
+    schema = StructType([StructField(id_col, df.schema[id_col].dataType), StructField("counts", ArrayType(IntegerType()))])
+    return df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(run, schema)
+
+
+def within_budget(counts: Column, limit: int) -> Column:
+    """Code points of the longest start of a text within `limit` tokens, from its stored prefix counts."""
+    return F.size(counts) - F.array_position(F.reverse(F.transform(counts, lambda n: n <= limit)), True)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file; the folder defaults to the environment's TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
+from stratus.llm.tables import written
+
 #: Hashed dimensions of the n-gram vectors.
 DIMENSIONS = 8192
 
@@ -52,6 +54,14 @@ def ngram_counts(text: str | None) -> np.ndarray | None:
     return counts
 
 
+def weigh(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """Unit TF-IDF vectors."""
+    weighed = np.log1p(counts)
+    weighed *= idf
+    weighed /= np.maximum(np.sqrt(np.einsum("...i,...i->...", weighed, weighed))[..., None], 1e-12)
+    return weighed
+
+
 @dataclass
 class Centroids:
     """A fitted model: idf weights, unit centroids with their languages, and the least cosine each accepts of a full text."""
@@ -61,12 +71,6 @@ class Centroids:
     languages: list[str]
     least: np.ndarray
 
-    def weigh(self, counts: np.ndarray) -> np.ndarray:
-        weighed = np.log1p(counts)
-        weighed *= self.idf
-        weighed /= np.maximum(np.sqrt(np.einsum("...i,...i->...", weighed, weighed))[..., None], 1e-12)
-        return weighed
-
 
 def _clusters(vectors: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
     """Unit centroids of at most k clusters by cosine; starts from vectors far from each other."""
@@ -103,13 +107,16 @@ def _least_cosine(vectors: np.ndarray, full: np.ndarray, clusters: int, folds: i
 def fit(labelled: DataFrame, per_language: int = 400, clusters: int = 4, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id") -> Centroids:
     """Fit centroids on about `per_language` labelled rows of each language, chosen by a hash of their id.
 
-    Rows without a label or without a letter teach nothing. Raises ValueError
-    if no row is left.
+    Rows without a label or without a letter teach nothing; if no other row is
+    left, the model knows no language. The sample stays on the executors, where
+    one task clusters one language; only document frequencies and centroids are
+    gathered.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"), F.xxhash64(F.col(id_col)).alias("draw")).where("lang is not null")
     shares = {r["lang"]: min(1.0, per_language / r["count"]) for r in rows.groupBy("lang").count().collect()}
+    nothing = Centroids(np.zeros(DIMENSIONS, np.float32), np.empty((0, DIMENSIONS), np.float32), [], np.empty(0))
     if not shares:
-        raise ValueError("no labelled rows to learn from")
+        return nothing
     share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))[F.col("lang")]
     sample = rows.where(F.pmod("draw", F.lit(1 << 30)) < share * (1 << 30))
 
@@ -118,20 +125,31 @@ def fit(labelled: DataFrame, per_language: int = 400, clusters: int = 4, text_co
             counts = [ngram_counts(t) for t in b["text"]]
             yield pd.DataFrame({"lang": b["lang"], "draw": b["draw"], "counts": [None if c is None else c.astype(np.float32).tobytes() for c in counts]})
 
-    found = sample.mapInPandas(vectors, "lang string, draw long, counts binary").where("counts is not null").toPandas().sort_values(["lang", "draw"])
-    if found.empty:
-        raise ValueError("no labelled rows to learn from")
-    counts = np.stack([np.frombuffer(x, np.float32) for x in found.pop("counts")])
-    idf = np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0))) + 1
-    model = Centroids(idf.astype(np.float32), np.empty((0, DIMENSIONS), np.float32), [], np.empty(0))
-    weighed, full = model.weigh(counts), fullness(counts)
-    del counts
-    for lang, at in found.reset_index(drop=True).groupby("lang").indices.items():
-        own = _clusters(weighed[at], clusters)
-        model.vectors = np.vstack([model.vectors, own])
-        model.languages += [lang] * len(own)
-        model.least = np.append(model.least, [_least_cosine(weighed[at], full[at], clusters)] * len(own))
-    return model
+    def met(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows, found = 0, np.zeros(DIMENSIONS, np.int64)
+        for b in batches:
+            rows += len(b)
+            for counts in b["counts"]:
+                found += np.frombuffer(counts, np.float32) > 0
+        yield pd.DataFrame({"rows": [rows], "found": [found.tobytes()]})
+
+    sample = written(sample.mapInPandas(vectors, "lang string, draw long, counts binary").where("counts is not null"), "language-sample")
+    parts = sample.coalesce(8).mapInPandas(met, "rows long, found binary").collect()
+    size = sum(r["rows"] for r in parts)
+    if not size:
+        return nothing
+    idf = (np.log((1 + size) / (1 + sum(np.frombuffer(r["found"], np.int64) for r in parts))) + 1).astype(np.float32)
+
+    def cluster(own: pd.DataFrame) -> pd.DataFrame:
+        own = own.sort_values("draw")
+        counts = np.stack([np.frombuffer(x, np.float32) for x in own["counts"]])
+        weighed = weigh(counts, idf)
+        centres = _clusters(weighed, clusters)
+        return pd.DataFrame({"lang": own["lang"].iloc[0], "at": range(len(centres)), "centre": [c.astype(np.float32).tobytes() for c in centres], "least": _least_cosine(weighed, fullness(counts), clusters)})
+
+    found = sample.groupBy("lang").applyInPandas(cluster, "lang string, at int, centre binary, least double").collect()
+    found.sort(key=lambda r: (r["lang"], r["at"]))
+    return Centroids(idf, np.stack([np.frombuffer(r["centre"], np.float32) for r in found]), [r["lang"] for r in found], np.array([r["least"] for r in found]))
 
 
 def identify(df: DataFrame, model: Centroids, least_cosine: float = 0.1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -140,7 +158,8 @@ def identify(df: DataFrame, model: Centroids, least_cosine: float = 0.1, id_col:
     Per row: `id_col`, `lang_pred`, `score` (the cosine, 0 to 1) and `rejected`:
     true where the nearest centroid is farther than it accepts for a text of
     this length, or than `least_cosine` allows for any, and where the text is null or has no letter, which also makes it `und` with
-    score 0. Ties go to the language first in the alphabet.
+    score 0. Ties go to the language first in the alphabet. A model that knows no
+    language rejects every text as `und`.
     """
     sent = df.sparkSession.sparkContext.broadcast(model)
 
@@ -150,12 +169,15 @@ def identify(df: DataFrame, model: Centroids, least_cosine: float = 0.1, id_col:
             for start in range(0, len(whole), 256):
                 b = whole.iloc[start : start + 256]
                 counts = [ngram_counts(t) for t in b["text"]]
-                blank = np.array([c is None for c in counts], bool)
+                blank = np.array([c is None or not model.languages for c in counts], bool)
                 rows = np.stack([np.zeros(DIMENSIONS) if c is None else c for c in counts])
-                cosines = model.weigh(rows) @ model.vectors.T
-                best, score = cosines.argmax(axis=1), np.clip(cosines.max(axis=1), 0, 1)
-                least = np.maximum(least_cosine, model.least[best] * fullness(rows))
-                languages = np.array(model.languages, object)[best]
+                if model.languages:
+                    cosines = weigh(rows, model.idf) @ model.vectors.T
+                    best, score = cosines.argmax(axis=1), np.clip(cosines.max(axis=1), 0, 1)
+                    least = np.maximum(least_cosine, model.least[best] * fullness(rows))
+                    languages = np.array(model.languages, object)[best]
+                else:
+                    score, least, languages = np.zeros(len(b)), 0.0, np.full(len(b), UNDETERMINED, object)
                 languages[blank] = UNDETERMINED
                 yield pd.DataFrame({id_col: b["id"], "lang_pred": languages, "score": np.where(blank, 0.0, score), "rejected": blank | (score < least)})
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from stratus.session import run_folder
 
@@ -33,6 +35,28 @@ def small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
 
 
+def with_row_key(docs: DataFrame, id_col: str = "doc_id") -> tuple[DataFrame, str]:
+    """The rows with a column that names each of them, and its name, which no other column has.
+
+    Ids serve where each names one row. Where some are null or repeated, rows are
+    known by their file and place in it, which a lost executor does not change.
+    """
+    name = "row_key"
+    while name in map(str.lower, docs.columns):
+        name = f"_{name}"
+    if docs.groupBy(id_col).count().where(F.col(id_col).isNull() | (F.col("count") > 1)).isEmpty():
+        return docs.withColumn(name, F.col(id_col)), name
+    file, place = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    try:
+        files = docs.select(file.alias(f"{name}_file")).distinct()
+    except AnalysisException:  # the rows do not come straight from files
+        docs = written(docs, "documents")
+        files = docs.select(file.alias(f"{name}_file")).distinct()
+    files = files.select(f"{name}_file", F.row_number().over(Window.orderBy(f"{name}_file")).cast("long").alias(name))
+    keyed = docs.select("*", file.alias(f"{name}_file"), place.alias(f"{name}_place")).join(F.broadcast(files), f"{name}_file")
+    return keyed.select(*docs.columns, (F.shiftleft(name, 38) + F.col(f"{name}_place")).alias(name)), name
+
+
 def text_or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 

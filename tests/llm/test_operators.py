@@ -6,6 +6,7 @@ All texts, pages and credentials are made up for the tests.
 import hashlib
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -89,6 +90,31 @@ def test_prefix_counts_equal_encoding_every_prefix(tokenizers):
         assert encoding.prefix_token_counts(text, prefixes) == want
 
 
+def test_stored_prefix_counts_answer_any_budget(spark, tokenizers):
+    path = encoding.tokenizer_file("byte_bpe_50k.json", tokenizers)
+    library = Tokenizer.from_file(path)
+    texts = [None, "", "  They're \n\n here, 12345 unbelievable\t things'll pass  ", "漢字🙂 it's"]
+    stored = encoding.store_prefix_counts(table(spark, texts), path)
+    for limit in (0, 3, 100):
+        got = by_id(stored.select("doc_id", encoding.within_budget(F.col("counts"), limit).alias("chars")))
+        for i, t in enumerate(texts):
+            t = t or ""
+            assert got[i]["chars"] == max(n for n in range(len(t) + 1) if len(library.encode(t[:n], add_special_tokens=False).ids) <= limit)
+
+
+@pytest.mark.parametrize("unit", ["\n \t", " ", "x"])
+def test_long_runs_take_time_in_proportion(spark, tokenizers, unit):
+    path = encoding.tokenizer_file("byte_bpe_50k.json", tokenizers)
+    library = Tokenizer.from_file(path)
+    text = "a " * 1000 + unit * 100_000
+    begun = time.monotonic()
+    got = by_id(encoding.count_tokens(table(spark, [text]), path, limit=1024))[0]
+    assert time.monotonic() - begun < 30
+    assert (got["n_bytes"], got["n_tokens"], got["over_limit"]) == (len(text), len(library.encode(text, add_special_tokens=False).ids), True)
+    fits = lambda n: len(library.encode(text[:n], add_special_tokens=False).ids) <= 1024
+    assert fits(got["cut_chars"]) and not fits(got["cut_chars"] + 1)
+
+
 def test_exact_duplicates(spark, corpus, monkeypatch):
     monkeypatch.setattr(exact_dedup, "BLOCK", 16)  # several rounds of naming
     groups = defaultdict(list)
@@ -269,8 +295,9 @@ def test_empty_tables(spark, tokenizers):
         assert run(none).count() == 0
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert similar_vectors.similar_vectors(vectors).count() == 0
-    with pytest.raises(ValueError):
-        language_id.fit(none)
+    unlearned = language_id.fit(none)
+    assert language_id.identify(none, unlearned).count() == 0
+    assert [tuple(r) for r in language_id.identify(table(spark, ["some text"]), unlearned).collect()] == [(0, "und", 0.0, True)]
 
 
 def test_rows_without_or_with_the_same_id(spark):
