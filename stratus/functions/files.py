@@ -30,6 +30,28 @@ def remove(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def claim(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a folder that holds files to a name that nothing has yet; false, and no change, if the name is taken.
+
+    Of several callers at once, one succeeds.
+    """
+    fs, src = _resolved(spark, source)
+    _, dst = _resolved(spark, target)
+    jvm = spark.sparkContext._jvm
+    try:
+        if fs.getScheme() == "file":  # Hadoop's own local rename looks first and moves later
+            path = lambda p: jvm.java.nio.file.Path.of(fs.makeQualified(p).toUri())
+            jvm.java.nio.file.Files.move(path(src), path(dst), spark.sparkContext._gateway.new_array(jvm.java.nio.file.CopyOption, 0))
+        else:
+            none = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+            jvm.org.apache.hadoop.fs.FileContext.getFileContext(dst.toUri(), spark.sparkContext._jsc.hadoopConfiguration()).rename(fs.makeQualified(src), fs.makeQualified(dst), none)
+        return True
+    except Py4JJavaError:
+        if fs.exists(dst):
+            return False
+        raise
+
+
 def _moved(fs, source, target) -> bool:
     """Whether a move was made; stores report a failure by an exception or by returning false."""
     try:

@@ -19,6 +19,14 @@ MAX_EPOCH_SECONDS = 253402300799
 # ISO local time with an optional fraction of up to six digits.
 ISO_LOCAL_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 
+# Date and time with optional seconds, fraction and offset: year, month, day, hour, minute,
+# second, fraction, offset, its sign, hours and minutes.
+DATED_TEXT = (
+    r"^\s*([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})[ T]([0-9]{1,2}):([0-9]{2})"
+    r"(?::([0-5][0-9])(\.[0-9]{1,6})?)?(Z|([+-])([0-9]{2}):([0-5][0-9]))?\s*$"
+)
+NUMBER_TEXT = r"^\s*[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\s*$"
+
 QUARTER_HOUR_SECONDS = 900
 
 
@@ -41,6 +49,35 @@ def epoch_seconds_to_utc(seconds: Column) -> Column:
     return F.when(in_range, F.timestamp_seconds(seconds))
 
 
+def epoch_to_utc(seconds: Column) -> Column:
+    """Decimal epoch seconds to an instant, the fraction kept to the microsecond; null outside years 1 to 9999."""
+    in_range = (seconds >= F.lit(MIN_EPOCH_SECONDS)) & (seconds < F.lit(MAX_EPOCH_SECONDS + 1))
+    return F.when(in_range, F.timestamp_micros((seconds * 1_000_000).cast("bigint")))
+
+
+def dated_text_to_utc(text: Column, zone: Column) -> Column:
+    """Text in any of the notations that providers use, as a UTC instant; null for other text.
+
+    ``yyyy-M-d``, a blank or ``T``, ``H:mm``, then optionally ``:ss``, a fraction of up to
+    six digits, and ``Z`` or an offset such as ``+07:00``. Without an offset the
+    time is local in ``zone``. White space around it is ignored.
+    """
+    part = lambda i: F.regexp_extract(text, DATED_TEXT, i)
+    number = lambda i: F.when(part(i) != "", part(i).cast("int")).otherwise(0)
+    second = F.concat(F.when(part(6) != "", part(6)).otherwise("0"), part(7)).cast("decimal(8,6)")
+    clock = F.try_make_timestamp(number(1), number(2), number(3), number(4), number(5), second)
+    sign = F.when(part(9) == "-", -1).otherwise(1)
+    away = F.when(number(10) * 60 + number(11) <= 18 * 60, sign * (number(10) * 60 + number(11)).cast("bigint") * 60_000_000)
+    instant = F.when(part(8) == "", F.to_utc_timestamp(clock, zone)).otherwise(F.timestamp_micros(F.unix_micros(clock) - away))
+    in_range = F.unix_micros(instant).between(F.lit(MIN_EPOCH_SECONDS * 1_000_000), F.lit((MAX_EPOCH_SECONDS + 1) * 1_000_000 - 1))
+    return F.when(text.rlike(DATED_TEXT) & (number(1) > 0) & in_range, instant)
+
+
+def number_to_utc(number: Column) -> Column:
+    """A decimal as epoch seconds or, where that is after year 9999, as epoch milliseconds."""
+    return epoch_to_utc(F.when(number >= F.lit(MAX_EPOCH_SECONDS + 1), number / 1000).otherwise(number).cast("decimal(26,6)"))
+
+
 def iso_local_to_utc(text: Column, zone: Column | str = DEFAULT_ZONE) -> Column:
     """ISO ``yyyy-MM-ddTHH:mm:ss[.ffffff]`` local text in a zone to UTC; null if it does not parse."""
     zone_col = F.lit(zone) if isinstance(zone, str) else zone
@@ -69,17 +106,6 @@ def from_naive_utc(ts: Column) -> Column:
     return ts.cast("timestamp")
 
 
-def coerce_utc(value: Column) -> Column:
-    """Aware, naive or ISO text time to naive UTC; anything else is null.
-
-    Text must start with a date; an offset is honoured, text without one is
-    taken as UTC.
-    """
-    as_text = value.cast("string")
-    dated = as_text.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}")
-    return F.when(dated, F.try_to_timestamp(as_text)).cast("timestamp_ntz")
-
-
 def partition_day(ts: Column) -> Column:
     """UTC day of an instant as ``yyyy-MM-dd`` text."""
     return F.date_format(ts, "yyyy-MM-dd")

@@ -9,13 +9,15 @@ Streaming jobs live in :mod:`stratus.streaming`.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus import schemas
 from stratus.functions import time as T
 from stratus.operators import keyed, lake, normalize, responses, topics
-from stratus.operators.versions import VersionedTable
+from stratus.operators.versions import Outdated, VersionedTable
 from stratus.plans import monitoring, weather
 from stratus.session import run_folder, use_utc
 from stratus.sources import requests
@@ -93,6 +95,19 @@ def normalise_with_rejects(spark: SparkSession, root: str) -> tuple[DataFrame, D
     return spark.read.parquet(f"{out}/observations"), spark.read.parquet(f"{out}/rejects")
 
 
+def record_reject_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Observations from records that were rejected only for how their time is written.
+
+    They are written next to the table of the records that stay rejected, and read back.
+    """
+    out = run_folder(spark, "recovery")
+    classified = normalize.classify(read(spark, root, "client_records")).where(F.col("reason").isNotNull())
+    read_again = normalize.recover_times(once_per_seq(classified)).checkpoint()
+    normalize.observations(read_again).write.parquet(f"{out}/observations")
+    normalize.rejects(read_again).write.parquet(f"{out}/rejects")
+    return spark.read.parquet(f"{out}/observations")
+
+
 def unique_key_dedupe(spark: SparkSession, root: str) -> DataFrame:
     """One current row per observation key: the highest ``(batch_id, seq)`` wins."""
     obs = valid_observations(spark, root, "batch_id")
@@ -244,21 +259,76 @@ def store_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     return keyed.store_duplicate_keys(_store(spark, root))
 
 
-def _keyed_table(spark: SparkSession, root: str, table: str | None) -> tuple[VersionedTable, DataFrame]:
-    """The keyed table at path ``table`` and its rows; a table not there yet starts from the landed store."""
-    target = VersionedTable(table or f"{run_folder(spark, 'keyed-table')}/table")
-    rows = target.read(spark)
-    return target, _store(spark, root) if rows is None else rows
+def _keyed_table(spark: SparkSession, table: str | None) -> VersionedTable:
+    """The keyed table at path ``table``, or a table of this run."""
+    return VersionedTable(table or f"{run_folder(spark, 'keyed-table')}/table")
 
 
 def keyed_table_merge(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Merge every valid landed observation into the keyed table at path ``table``.
 
-    Readers see the old version until the merged one is complete. Without a
+    A table not there yet starts from the landed store. Readers see the old
+    version until the merged one is complete, and if another writer replaces
+    the table meanwhile, the merge is repeated on what that one wrote. Without a
     path, the result goes to a table of this run.
     """
-    target, rows = _keyed_table(spark, root, table)
-    return target.replace(keyed.merge(rows, valid_observations(spark, root, "batch_id")))
+    landed = valid_observations(spark, root, "batch_id")
+    return _keyed_table(spark, table).update(spark, lambda rows: keyed.merge(_store(spark, root) if rows is None else rows, landed))
+
+
+def concurrent_poller_merge(spark: SparkSession, root: str, pollers: int = 4, table: str | None = None) -> DataFrame:
+    """Several pollers merge their landed observations into one keyed table at the same time.
+
+    Each polling round belongs to one poller. Every poller is a writer of its
+    own and repeats its merge when another one was faster, so no reading is
+    lost. A key keeps the last observation in the order of landing, whoever
+    finishes last; ``written_by`` lists the pollers that had one for it.
+    """
+    path = table or f"{run_folder(spark, 'shared-table')}/table"
+    landed = run_folder(spark, "poller-landings")
+    mine = F.pmod("batch_id", F.lit(pollers)).cast("int")
+    valid_observations(spark, root, "batch_id").withColumn("poller", mine).write.partitionBy("poller").parquet(landed)
+    landings = spark.read.parquet(landed)
+    unwritten = {"batch_id": F.lit(None).cast("bigint"), "seq": F.lit(None).cast("bigint"), "written_by": F.array().cast("array<int>")}
+    if VersionedTable(path).newest(spark) is None:
+        try:
+            VersionedTable(path).replace(_store(spark, root).withColumns(unwritten), None)
+        except Outdated:
+            pass  # someone else has started the table
+
+    def poll(number: int) -> None:
+        own = landings.where(F.col("poller") == number)
+        VersionedTable(path).update(spark, lambda rows: keyed.merge_by_writer(rows, own, number))
+
+    with ThreadPoolExecutor(pollers) as pool:
+        list(pool.map(poll, range(pollers)))
+    return VersionedTable(path).read(spark).select(*schemas.STORE_COLUMNS, "written_by")
+
+
+def keyed_table_retention(spark: SparkSession, root: str, keep: int = 3) -> DataFrame:
+    """Merge landed observations day by day into new versions of the keyed table, keeping the newest ``keep``.
+
+    Returns one row per version ever made: the day merged, the keys it wrote
+    and those of them that were new, and the rows of the versions retained, as
+    read back at the end.
+    """
+    table = _keyed_table(spark, None)
+    landed = run_folder(spark, "landed-days")
+    valid_observations(spark, root, "batch_id").withColumn("day", F.to_date("ingest_ts")).write.partitionBy("day").parquet(landed)
+    landings = spark.read.parquet(landed)
+    days = [r["day"] for r in landings.select("day").distinct().orderBy("day").collect()]
+    table.update(spark, lambda _: _store(spark, root))
+    made, retired = [(0, None, 0, 0)], set()
+    for number, day in enumerate(days, 1):
+        own, before = landings.where(F.col("day") == day), table.read(spark)
+        keys = own.select(*keyed.KEY).distinct()
+        new = keyed.join_on_key(keys, before, "left_anti").count()
+        table.update(spark, lambda rows: keyed.merge(rows, own))
+        made.append((number, day, keys.count(), new))
+        retired |= set(table.retire(spark, keep))
+    rows = {v: spark.read.parquet(f"{table.path}/v={v}").count() for v, *_ in made if v not in retired}
+    schema = "version int, merged_day date, touched bigint, inserted bigint, retained boolean, rows bigint"
+    return spark.createDataFrame([(*m, m[0] in rows, rows.get(m[0])) for m in made], schema)
 
 
 def store_as_of(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -386,10 +456,13 @@ def store_rebuild_from_lake(spark: SparkSession, root: str, table: str | None =
 
     The rebuilt version takes the old one's place once it is complete.
     """
-    target, rows = _keyed_table(spark, root, table)
     current = lake.from_lake_rows(lake.current_view(_lake_rows(spark, root)))
-    notes = keyed.store_current(rows).select(*keyed.KEY, "qc_note")
-    return target.replace(keyed.join_on_key(current, notes, "left").select(*schemas.STORE_COLUMNS))
+
+    def rebuilt(rows: DataFrame | None) -> DataFrame:
+        notes = keyed.store_current(_store(spark, root) if rows is None else rows).select(*keyed.KEY, "qc_note")
+        return keyed.join_on_key(current, notes, "left").select(*schemas.STORE_COLUMNS)
+
+    return _keyed_table(spark, table).update(spark, rebuilt)
 
 
 def store_lake_backfill(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:

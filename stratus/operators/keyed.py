@@ -99,6 +99,30 @@ def merge(store: DataFrame, updates: DataFrame) -> DataFrame:
     return untouched.select(*columns).unionByName(touched.select(*columns))
 
 
+def merge_by_writer(table: DataFrame, updates: DataFrame, writer: int) -> DataFrame:
+    """The keyed table after one of several writers has merged its ``updates``.
+
+    Besides the store columns, the table has ``batch_id`` and ``seq``, the place
+    in the apply order of the observation that a touched key holds, and
+    ``written_by``, the writers that had one for it. A key keeps the observation
+    that comes last in that order. So the result does not depend on which writer
+    merges first, and merging again changes nothing.
+    """
+    top = winners(updates.select(*OBSERVATION, *APPLY_ORDER)).select(*OBSERVATION, *APPLY_ORDER)
+    keys = top.select(*KEY)
+    untouched = join_on_key(table, keys, "left_anti")
+    held = join_on_key(table, keys, "left_semi").groupBy(*KEY).agg(
+        F.max_by("qc_note", "ingest_ts").alias("qc_note"),
+        F.max_by(F.struct(*VALUES, *APPLY_ORDER), F.struct(*APPLY_ORDER)).alias("_held"),
+        F.flatten(F.collect_list("written_by")).alias("_writers"),
+    )
+    later = F.coalesce(F.struct(*(F.col(f"_held.{c}") for c in APPLY_ORDER)) > F.struct(*APPLY_ORDER), F.lit(False))
+    both = join_on_key(top, held, "left").withColumn("_later", later & F.col("_held.seq").isNotNull())
+    kept = [F.when(F.col("_later"), F.col(f"_held.{c}")).otherwise(F.col(c)).alias(c) for c in (*VALUES, *APPLY_ORDER)]
+    writers = F.array_sort(F.array_union(F.coalesce("_writers", F.array().cast("array<int>")), F.array(F.lit(writer))))
+    return untouched.unionByName(both.select(*KEY, *kept, "qc_note", writers.alias("written_by")).select(*untouched.columns))
+
+
 def with_predecessor(store: DataFrame, updates: DataFrame) -> DataFrame:
     """Every update row with the row it replaced, as ``old_<column>`` columns.
 

@@ -82,11 +82,9 @@ def _weatherapi_time(doc: Column, zone: str) -> Column:
 
 
 def _openweathermap_time(doc: Column) -> Column:
-    """Integer epoch seconds ``dt`` as a UTC instant; null when not an integer in range."""
-    kind = J.field_kind(doc, "$.dt")
-    integer = J.is_integer(kind) & J.written_as_integer(F.col("record"), "$.dt")
-    seconds = F.when(integer, F.try_variant_get(doc, "$.dt", "bigint"))
-    return T.epoch_seconds_to_utc(seconds)
+    """``dt``, any JSON number of epoch seconds, as a UTC instant; null otherwise."""
+    seconds = F.when(J.is_number(J.field_kind(doc, "$.dt")), F.try_variant_get(doc, "$.dt", "decimal(26,6)"))
+    return T.epoch_to_utc(seconds)
 
 
 def _number(doc: Column, key: str) -> Column:
@@ -143,3 +141,24 @@ def observations(classified: DataFrame, *extra: str) -> DataFrame:
 def rejects(classified: DataFrame) -> DataFrame:
     """Records that cannot become observations, each with one reason."""
     return classified.where(F.col("reason").isNotNull()).select(*REJECT_OUTPUT)
+
+
+def recover_times(rejected: DataFrame, zone: str = T.DEFAULT_ZONE) -> DataFrame:
+    """Classified rejects, with those that failed only by the notation of their time made valid.
+
+    A ``bad_time`` record passed all other checks. Its time is read again in any
+    of the notations that providers were seen to use. Where that gives an
+    instant, ``obs_time_utc`` is set and ``reason`` becomes null; all other rows
+    stay as they are.
+    """
+    is_owm = F.col("source") == F.lit(schemas.OPENWEATHERMAP)
+    written = [F.when(is_owm, f(F.col("_again"), f"$.{schemas.TIME_KEYS[schemas.OPENWEATHERMAP]}")).otherwise(f(F.col("_again"), f"$.{schemas.TIME_KEYS[schemas.WEATHERAPI]}")) for f in (J.text_or_null, J.field_kind)]
+    text, kind = written
+    zone_col = F.when(is_owm, F.lit("UTC")).otherwise(F.lit(zone))
+    number = F.when(J.is_number(kind), F.try_variant_get(F.col("_again"), "$.dt", "decimal(32,9)")).when(text.rlike(T.NUMBER_TEXT), F.trim(F.regexp_replace(text, r"\s", "")).try_cast("decimal(32,9)"))
+    instant = F.coalesce(T.dated_text_to_utc(text, zone_col), F.when(is_owm, T.number_to_utc(number)))
+    failed = F.when(F.col("reason") == "bad_time", F.col("record"))
+    read = J.with_parsed(rejected.withColumn("_time_record", failed), "_time_record", "_again").withColumn("_instant", instant)
+    found = F.col("_instant").isNotNull()
+    out = read.withColumns({"obs_time_utc": F.coalesce("_instant", "obs_time_utc"), "reason": F.when(~found, F.col("reason"))})
+    return out.select(*rejected.columns)

@@ -1,17 +1,31 @@
-"""Tables that are replaced as a whole behind one path.
+"""Tables that are replaced as a whole behind one path, also by several writers at once.
 
-Each version is a folder ``v=<number>`` below the path. Spark marks a folder
-that was written to its end with ``_SUCCESS``, and readers take the newest
-folder with that mark: they see the old version until the new one is complete.
+Each version is a folder ``v=<number>`` below the path. A writer prepares its
+version in a folder of its own and then gives it the number after the version
+that it was made from, in one step that fails if the number is taken. So a
+version never undoes one that its writer did not see, and readers, who take the
+newest number, always see a complete table.
+
+The step is a rename that does not replace: HDFS and local disks offer it;
+object stores need a file system that does.
 """
 
 from __future__ import annotations
 
+import random
+import time
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stratus.functions import files
 
 
+class Outdated(Exception):
+    """Another writer has made a newer version in the meantime."""
+
+
 def _number(folder: str) -> int:
     return int(folder.rstrip("/").rpartition("/")[2].removeprefix("v="))
 
@@ -21,6 +35,7 @@ class VersionedTable:
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
+        self.own: set[int] = set()
 
     def newest(self, spark: SparkSession, below: int | None = None) -> str | None:
         """The folder of the newest complete version, of those numbered ``below`` if given."""
@@ -32,14 +47,40 @@ class VersionedTable:
         version = self.newest(spark)
         return spark.read.parquet(version) if version else None
 
-    def replace(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the next version and return the table as it is then.
+    def replace(self, df: DataFrame, base: str | None) -> DataFrame:
+        """Write ``df``, made from the version in folder ``base`` (None: from no table), as the next one and return it.
 
-        ``df`` may read the version that it replaces, which stays for readers
-        that have opened it and for its owner to retire. Of two writers at
-        once, one fails, as both write the same new folder.
+        Raises Outdated, and leaves the table as it is, if ``base`` is no longer
+        the newest version. ``df`` may read the version that it replaces, which
+        stays for readers that have opened it.
         """
         spark = df.sparkSession
-        number = max(map(_number, files.matching(spark, f"{self.path}/v=*")), default=-1) + 1
-        df.write.parquet(f"{self.path}/v={number}")
-        return self.read(spark)
+        number = _number(base) + 1 if base else 0
+        prepared, version = f"{self.path}/_new-{uuid.uuid4().hex}", f"{self.path}/v={number}"
+        df.write.parquet(prepared)
+        if not files.claim(spark, prepared, version):
+            files.remove(spark, prepared)
+            raise Outdated(version)
+        self.own.add(number)
+        return spark.read.parquet(version)
+
+    def update(self, spark: SparkSession, change: Callable[[DataFrame | None], DataFrame], attempts: int = 100) -> DataFrame:
+        """Replace the table by ``change`` of it, anew from the newest version whenever another writer was faster."""
+        for attempt in range(attempts):
+            base = self.newest(spark)
+            try:
+                return self.replace(change(spark.read.parquet(base) if base else None), base)
+            except Outdated:
+                time.sleep(random.uniform(0, 0.1 * min(attempt + 1, 20)))
+        raise Outdated(f"{self.path}: {attempts} attempts")
+
+    def retire(self, spark: SparkSession, keep: int) -> list[int]:
+        """Remove all but the newest ``keep`` versions, of those that this writer made; return the numbers removed."""
+        if keep < 1:
+            raise ValueError("keep at least one version")
+        there = sorted(_number(p.rpartition("/")[0]) for p in files.matching(spark, f"{self.path}/v=*/_SUCCESS"))
+        old = [v for v in there[:-keep] if v in self.own]
+        for version in old:
+            files.remove(spark, f"{self.path}/v={version}")
+            self.own.remove(version)
+        return old

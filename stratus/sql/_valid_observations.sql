@@ -13,9 +13,9 @@ typed AS (
             AND regexp_matches(doc ->> '$.obs_time_utc', '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{2}$')
         THEN timezone('Asia/Bangkok', try_strptime(doc ->> '$.obs_time_utc', '%Y-%m-%d %H:%M')) END
     ELSE
-      CASE WHEN json_type(doc, '$.dt') IN ('BIGINT', 'UBIGINT')
-            AND TRY_CAST(doc ->> '$.dt' AS HUGEINT) BETWEEN -62135596800 AND 253402300799
-        THEN to_timestamp(TRY_CAST(doc ->> '$.dt' AS BIGINT)) END
+      CASE WHEN json_type(doc, '$.dt') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            AND TRY_CAST(doc ->> '$.dt' AS DOUBLE) >= -62135596800 AND TRY_CAST(doc ->> '$.dt' AS DOUBLE) < 253402300800
+        THEN make_timestamptz(CAST(TRY_CAST(doc ->> '$.dt' AS DECIMAL(26,6)) * 1000000 AS BIGINT)) END
     END AS t_obs
   FROM parsed
 ),

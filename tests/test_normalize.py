@@ -6,6 +6,8 @@ All records below are made up for the test, including the broken ones.
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from stratus import schemas
 from stratus.operators import normalize
 from stratus.sources.tables import once_per_seq
@@ -64,11 +66,12 @@ def test_reason_order_and_kinds(spark):
         ("openweathermap", owm(dt="1742439900")),
         ("openweathermap", owm(dt=1742439900000)),
         ("openweathermap", owm(dt=1742439900.5)),
+        ("openweathermap", owm(dt=1742439900.0)),
     ]
     assert reasons(spark, rows) == [
         None, "fetch_error", "bad_json", "bad_json", "missing_key:lat", "missing_key:dt",
         "bad_type:temp_c", "bad_type:temp_c", "bad_type:raw", "bad_time", "bad_time", "bad_time",
-        "bad_time", "bad_time", "bad_time", "bad_time",
+        "bad_time", "bad_time", "bad_time", None, None,
     ]
 
 
@@ -104,3 +107,31 @@ def test_copies_count_once_and_complement(spark, data_dir):
     bad = jobs.record_rejects(spark, root).select("seq")
     assert ok.count() + bad.count() == distinct_seq
     assert ok.join(bad, "seq").count() == 0
+
+
+def test_times_in_other_notations_are_recovered(spark):
+    utc = lambda *parts: round(dt.datetime(*parts, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+    cases = [  # source, time as written, instant in UTC or None
+        ("weatherapi", "2025-03-20 9:05:07", utc(2025, 3, 20, 2, 5, 7)),
+        ("weatherapi", " 2025-3-2T09:05 ", utc(2025, 3, 2, 2, 5)),
+        ("weatherapi", "2025-03-20T09:05:01.25+05:30", utc(2025, 3, 20, 3, 35, 1, 250000)),
+        ("weatherapi", "2025-03-20T09:05Z", utc(2025, 3, 20, 9, 5)),
+        ("weatherapi", "2025-02-30 9:05:00", None),
+        ("weatherapi", "2025-03-20 24:05:00", None),
+        ("weatherapi", "2025-03-20 9:05:60", None),
+        ("weatherapi", "2025-03-20 9:05 PM", None),
+        ("weatherapi", "1742439900", None),
+        ("weatherapi", "0001-01-01 03:00:00", None),
+        ("weatherapi", None, None),
+        ("openweathermap", "2025-03-20 9:05", utc(2025, 3, 20, 9, 5)),
+        ("openweathermap", " 1742439900 ", utc(2025, 3, 20, 3, 5)),
+        ("openweathermap", "1742439900500", utc(2025, 3, 20, 3, 5, 0, 500000)),
+        ("openweathermap", 1742439900500, utc(2025, 3, 20, 3, 5, 0, 500000)),
+        ("openweathermap", "n/a", None),
+        ("openweathermap", True, None),
+    ]
+    rows = [(s, wapi(obs_time_utc=t) if s == "weatherapi" else owm(dt=t)) for s, t, _ in cases] + [("weatherapi", None)]
+    # the one valid record is left as it is, like the one that failed otherwise
+    out = normalize.recover_times(normalize.classify(frame(spark, rows))).orderBy("seq")
+    got = [tuple(r) for r in out.select(F.unix_micros("obs_time_utc"), "reason").collect()]
+    assert got == [(t, None if t else "bad_time") for *_, t in cases] + [(None, "fetch_error")]
