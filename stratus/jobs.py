@@ -9,6 +9,7 @@ Streaming jobs live in :mod:`stratus.streaming`.
 
 from __future__ import annotations
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from stratus import schemas
 from stratus.functions import time as T
 from stratus.operators import keyed, lake, normalize, responses, topics
 from stratus.operators.versions import Outdated, VersionedTable
-from stratus.plans import monitoring, weather
+from stratus.plans import forecast, monitoring, weather
 from stratus.session import run_folder, use_utc
 from stratus.sources import requests
 from stratus.sources.tables import once_per_seq, read
@@ -27,6 +28,7 @@ DEFAULT_EXPORT_FROM = "2025-03-03"
 DEFAULT_EXPORT_TO = "2025-03-09"
 DEFAULT_SLICE_FROM = "2025-03-03"
 DEFAULT_SLICE_TO = "2025-03-04"
+DEFAULT_CUT = dt.datetime(2025, 3, 23)
 DEFAULT_AS_OF = "2025-03-24 00:00:00"
 
 
@@ -287,7 +289,7 @@ def concurrent_poller_merge(spark: SparkSession, root: str, pollers: int = 4, ta
     path = table or f"{run_folder(spark, 'shared-table')}/table"
     landed = run_folder(spark, "poller-landings")
     mine = F.pmod("batch_id", F.lit(pollers)).cast("int")
-    valid_observations(spark, root, "batch_id").withColumn("poller", mine).write.partitionBy("poller").parquet(landed)
+    valid_observations(spark, root, "batch_id").withColumn("writer", mine).write.partitionBy("writer").parquet(landed)
     landings = spark.read.parquet(landed)
     unwritten = {"batch_id": F.lit(None).cast("bigint"), "seq": F.lit(None).cast("bigint"), "written_by": F.array().cast("array<int>")}
     if VersionedTable(path).newest(spark) is None:
@@ -297,8 +299,8 @@ def concurrent_poller_merge(spark: SparkSession, root: str, pollers: int = 4, ta
             pass  # someone else has started the table
 
     def poll(number: int) -> None:
-        own = landings.where(F.col("poller") == number)
-        VersionedTable(path).update(spark, lambda rows: keyed.merge_by_writer(rows, own, number))
+        own = landings.where(F.col("writer") == number)
+        VersionedTable(path).update(spark, lambda rows: keyed.merge_in_order(rows, own, keyed.APPLY_ORDER))
 
     with ThreadPoolExecutor(pollers) as pool:
         list(pool.map(poll, range(pollers)))
@@ -337,6 +339,19 @@ def store_as_of(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> D
     return keyed.merge(_store(spark, root), landed)
 
 
+def temperature_forecast_24h(spark: SparkSession, root: str, cut: dt.datetime = DEFAULT_CUT) -> DataFrame:
+    """The hourly temperatures of the day from ``cut`` on (UTC), forecast from what was stored before.
+
+    The mean absolute errors against what was then observed are written next to
+    the forecast, in ``errors``.
+    """
+    out = run_folder(spark, "forecast")
+    forecast.day_ahead(_store(spark, root), cut).write.parquet(f"{out}/hours")
+    hours = spark.read.parquet(f"{out}/hours")
+    forecast.errors(hours).write.parquet(f"{out}/errors")
+    return hours
+
+
 def _applied(spark: SparkSession, root: str) -> DataFrame:
     return keyed.with_predecessor(_store(spark, root), valid_observations(spark, root, "batch_id"))
 

@@ -69,12 +69,12 @@ def changed_columns(prefix_old: str, columns: list[str]) -> Column:
     return F.filter(F.array(*names), lambda x: x.isNotNull())
 
 
-def winners(updates: DataFrame) -> DataFrame:
-    """The last applied row per key, ``(batch_id, seq)`` highest, with ``polls``,
+def winners(updates: DataFrame, order: list[str] = APPLY_ORDER) -> DataFrame:
+    """The last applied row per key, highest in ``order``, with ``polls``,
     the number of update rows of the key."""
     cols = [c for c in updates.columns if c not in KEY]
     agg = updates.groupBy(*KEY).agg(
-        F.max_by(F.struct(*cols), F.struct(*APPLY_ORDER)).alias("_w"),
+        F.max_by(F.struct(*cols), F.struct(*order)).alias("_w"),
         F.count(F.lit(1)).alias("polls"),
     )
     return agg.select(*KEY, "polls", "_w.*")
@@ -99,28 +99,31 @@ def merge(store: DataFrame, updates: DataFrame) -> DataFrame:
     return untouched.select(*columns).unionByName(touched.select(*columns))
 
 
-def merge_by_writer(table: DataFrame, updates: DataFrame, writer: int) -> DataFrame:
-    """The keyed table after one of several writers has merged its ``updates``.
+def merge_in_order(table: DataFrame, updates: DataFrame, order: list[str]) -> DataFrame:
+    """The keyed table after merging ``updates``, where a key keeps the observation last in ``order``.
 
-    Besides the store columns, the table has ``batch_id`` and ``seq``, the place
-    in the apply order of the observation that a touched key holds, and
-    ``written_by``, the writers that had one for it. A key keeps the observation
-    that comes last in that order. So the result does not depend on which writer
-    merges first, and merging again changes nothing.
+    Unlike with :func:`merge`, it does not matter in which turn updates come, and
+    merging again changes nothing. For this, the table has the columns of
+    ``order`` besides the store's: the place of the observation that a touched
+    key holds, null for untouched ones. ``written_by``, if the table has it, lists
+    the writers whose number stands in the updates' ``writer``.
     """
-    top = winners(updates.select(*OBSERVATION, *APPLY_ORDER)).select(*OBSERVATION, *APPLY_ORDER)
+    named = "written_by" in table.columns
+    top = winners(updates.select(*OBSERVATION, *order, *(["writer"] if named else [])), order).drop("polls")
     keys = top.select(*KEY)
     untouched = join_on_key(table, keys, "left_anti")
     held = join_on_key(table, keys, "left_semi").groupBy(*KEY).agg(
         F.max_by("qc_note", "ingest_ts").alias("qc_note"),
-        F.max_by(F.struct(*VALUES, *APPLY_ORDER), F.struct(*APPLY_ORDER)).alias("_held"),
-        F.flatten(F.collect_list("written_by")).alias("_writers"),
+        F.max_by(F.struct(*VALUES, *order), F.struct(*order)).alias("_held"),
+        *([F.flatten(F.collect_list("written_by")).alias("_writers")] if named else []),
     )
-    later = F.coalesce(F.struct(*(F.col(f"_held.{c}") for c in APPLY_ORDER)) > F.struct(*APPLY_ORDER), F.lit(False))
-    both = join_on_key(top, held, "left").withColumn("_later", later & F.col("_held.seq").isNotNull())
-    kept = [F.when(F.col("_later"), F.col(f"_held.{c}")).otherwise(F.col(c)).alias(c) for c in (*VALUES, *APPLY_ORDER)]
-    writers = F.array_sort(F.array_union(F.coalesce("_writers", F.array().cast("array<int>")), F.array(F.lit(writer))))
-    return untouched.unionByName(both.select(*KEY, *kept, "qc_note", writers.alias("written_by")).select(*untouched.columns))
+    later = F.col(f"_held.{order[-1]}").isNotNull() & (F.struct(*(F.col(f"_held.{c}") for c in order)) > F.struct(*order))
+    both = join_on_key(top, held, "left").withColumn("_later", F.coalesce(later, F.lit(False)))
+    out = [F.when(F.col("_later"), F.col(f"_held.{c}")).otherwise(F.col(c)).alias(c) for c in (*VALUES, *order)]
+    if named:
+        before = F.coalesce("_writers", F.array().cast("array<int>"))
+        out.append(F.array_sort(F.array_union(before, F.array("writer"))).alias("written_by"))
+    return untouched.unionByName(both.select(*KEY, *out, "qc_note"))
 
 
 def with_predecessor(store: DataFrame, updates: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stratus import schemas
 from stratus.functions import json as J
 from stratus.functions import time as T
 from stratus.operators.responses import EVENT_TOPIC, RAW_TOPIC
@@ -101,6 +102,56 @@ def decode_payloads(messages: DataFrame) -> DataFrame:
     )
 
 
+def payload_observations(messages: DataFrame) -> DataFrame:
+    """Whole-payload messages as observations, each with its ``partition`` and ``offset``.
+
+    ``obs_time_utc`` is null where a message cannot be one: its value is not a
+    UTF-8 JSON object, or ``dt`` is no number of epoch seconds in years 1 to 9999.
+    Other fields that are missing or wrongly typed are null.
+    """
+    d = F.col("_doc")
+    seconds = F.when(J.is_number(J.field_kind(d, "$.dt")), F.try_variant_get(d, "$.dt", "decimal(26,6)"))
+    return with_doc(messages, RAW_TOPIC).select(
+        F.lit(schemas.OPENWEATHERMAP).alias("source"),
+        J.text_or_null(d, "$.name").alias("city"),
+        J.text_or_null(d, "$.sys.country").alias("country"),
+        J.number_or_null(d, "$.coord.lat").alias("lat"),
+        J.number_or_null(d, "$.coord.lon").alias("lon"),
+        F.lit("current").alias("obs_type"),
+        T.epoch_to_utc(seconds).alias("obs_time_utc"),
+        J.number_or_null(d, "$.main.temp").alias("temp_c"),
+        J.number_or_null(d, "$.main.humidity").alias("humidity"),
+        J.number_or_null(d, "$.main.pressure").alias("pressure_hpa"),
+        J.number_or_null(d, "$.wind.speed").alias("wind_speed_ms"),
+        J.text_or_null(d, "$.weather[0].description").alias("condition"),
+        F.col("timestamp").alias("ingest_ts"),
+        F.col("value").cast("string").alias("raw"),
+        "partition", "offset", "timestamp", "value",
+    )
+
+
+def rejects(messages: DataFrame) -> DataFrame:
+    """Messages of both topics that do not decode, with the first reason that applies and their bytes.
+
+    ``no_value``, ``bad_utf8``, ``bad_json`` (not one JSON value) or ``not_object``
+    (a JSON value of another kind). The text is parsed inside brackets, where a
+    single value is the only element.
+    """
+    text = F.col("value").cast("string")
+    of_topics = messages.where(F.col("topic").isin(EVENT_TOPIC, RAW_TOPIC))
+    empty = F.col("value").isNull() | (F.octet_length("value") == 0)
+    valid = F.when(~empty & F.is_valid_utf8(text), F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+    parsed = of_topics.select("*", F.explode(F.array(valid)).alias("_array"))
+    value = J.field(F.col("_array"), "$[0]")
+    single = value.isNotNull() & J.field(F.col("_array"), "$[1]").isNull()
+    reason = (
+        F.when(empty, "no_value").when(~F.is_valid_utf8(text), "bad_utf8")
+        .when(~F.coalesce(single, F.lit(False)), "bad_json").when(~J.is_object(J.kind(value)), "not_object")
+    )
+    found = parsed.withColumn("reason", reason).where("reason is not null")
+    return found.select("topic", "partition", "offset", F.col("timestamp").alias("kafka_ts"), "reason", "value")
+
+
 def clock_skew(decoded_utc: DataFrame) -> DataFrame:
     """Seconds from broker time to the sender's clock per partition and UTC day.
 

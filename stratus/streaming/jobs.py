@@ -7,15 +7,16 @@ query with a processing-time trigger; the ``(spark, root)`` functions run
 the same query once over everything landed (``availableNow``) and return
 what a reader sees in the sink afterwards.
 
-Rows landed twice share ``seq``, and the streams keep the numbers they have
-seen as state. There is no watermark: a landing may arrive in any order and
-days late, and a watermark would drop it without a trace. The state is one
-number per landing; long-lived streams should keep it in the RocksDB state
-store (``spark.sql.streaming.stateStore.providerClass``).
+Rows landed twice share ``seq``. Streams that must count them once look their
+numbers up in a table by landing day (:class:`sinks.Landings`). There is no
+watermark: a landing may arrive in any order and weeks late, and a watermark
+would drop it without a trace. No state grows with a stream's age.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -42,15 +43,12 @@ def stream_source(path: str) -> str:
 
 
 def landed_stream(spark: SparkSession, path: str, table: str, max_files: int | None = None) -> DataFrame:
-    """A landing folder (or file) of ``table`` read as a stream, copies dropped."""
+    """A landing folder (or file) of ``table`` read as a stream."""
     use_utc(spark)
     reader = spark.readStream.schema(schemas.TABLES[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    df = reader.parquet(stream_source(path))
-    if "seq" in df.columns:
-        df = df.dropDuplicates(["seq"])
-    return df
+    return reader.parquet(stream_source(path))
 
 
 def _trigger(writer, trigger_seconds: int | None):
@@ -65,8 +63,8 @@ class Ingest:
     """Applies micro-batches of landed client records to the keyed table.
 
     Folders below ``out``: ``table`` (the keyed table, partitioned by UTC
-    day of observation), ``lake``, ``rejects``, ``reports`` and
-    ``_commits``. Per micro-batch the steps are: set rejects aside, compute
+    day of observation), ``lake``, ``rejects``, ``reports``, ``landings`` (the
+    numbers applied) and ``_commits``. Per micro-batch the steps are: set rejects aside, compute
     the round reports against the table as it stands, merge only the
     touched days through a staging folder, append the lake, and finally
     record the commit. A replayed micro-batch reuses any report it already
@@ -74,20 +72,25 @@ class Ingest:
     neither loses nor repeats writes.
     """
 
+    #: Columns that the table has besides the store's.
+    extra: list[StructField] = []
+
     def __init__(self, out: str, zone: str = T.DEFAULT_ZONE):
         self.out = out.rstrip("/")
         self.zone = zone
+        self.landings = sinks.Landings(f"{self.out}/landings")
 
     def initialise(self, store: DataFrame) -> None:
         spark = store.sparkSession
         if files.exists(spark, f"{self.out}/table/_SUCCESS"):
             return
-        store.withColumn("dt", T.partition_day(F.col("obs_time_utc"))).hint("rebalance", "dt").write.mode(
+        empty = {f.name: F.lit(None).cast(f.dataType) for f in self.extra}
+        store.withColumns({**empty, "dt": T.partition_day(F.col("obs_time_utc"))}).hint("rebalance", "dt").write.mode(
             "overwrite"
         ).partitionBy("dt").parquet(f"{self.out}/table")
 
     def table(self, spark: SparkSession) -> DataFrame:
-        schema = StructType(schemas.OBSERVATION_STORE.fields + [StructField("dt", StringType(), True)])
+        schema = StructType(schemas.OBSERVATION_STORE.fields + self.extra + [StructField("dt", StringType(), True)])
         return spark.read.schema(schema).option("basePath", f"{self.out}/table").parquet(f"{self.out}/table")
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
@@ -95,27 +98,47 @@ class Ingest:
         use_utc(spark)
         if files.exists(spark, f"{self.out}/_commits/{epoch}"):
             return
-        classified = normalize.classify(batch, self.zone).persist()
+        classified = normalize.classify(self.landings.fresh(batch, epoch), self.zone).persist()
         try:
-            self._apply(spark, classified, epoch)
+            staged = self._apply(spark, classified, epoch)
+            self.landings.record(classified, epoch)
+            self._commit(spark, epoch)
         finally:
             classified.unpersist()
+        if staged:
+            files.remove(spark, staged)
 
-    def _apply(self, spark: SparkSession, classified: DataFrame, epoch: int) -> None:
+    def _apply(self, spark: SparkSession, classified: DataFrame, epoch: int) -> str | None:
+        """Write all results of a micro-batch; return the staging folder, if this run made it."""
         normalize.rejects(classified).write.mode("overwrite").parquet(f"{self.out}/rejects/epoch={epoch}")
-        valid = normalize.observations(classified, "batch_id").withColumn("dt", T.partition_day(F.col("obs_time_utc")))
-        days = [r[0] for r in valid.select("dt").distinct().collect()]
+        valid = normalize.observations(classified, "batch_id")
+        days = self._days(valid)
         report_path = f"{self.out}/reports/epoch={epoch}"
-        staged = f"{self.out}/_staging/epoch={epoch}"
-        current = self.table(spark).where(F.col("dt").isin(days)) if days else None
         if not files.exists(spark, f"{report_path}/_SUCCESS"):
+            current = self.table(spark).where(F.col("dt").isin(days)) if days else None
             self._report(classified, valid, current).write.mode("overwrite").parquet(report_path)
         if not days:
-            self._commit(spark, epoch)
-            return
+            return None
+        staged = self._merge_days(spark, days, epoch, lambda current: keyed.merge(current, valid))
+        tags = classified.groupBy("batch_id").agg(F.date_format(F.max("fetched_at"), "yyyyMMdd'T'HHmmss").alias("round_tag"))
+        rows = lake.to_lake_rows(valid, "batch_id", "seq").join(tags, "batch_id")
+        lake.write_rounds(rows, f"{self.out}/lake", f"{self.out}/_lake_staging/epoch={epoch}")
+        return staged
+
+    @staticmethod
+    def _days(valid: DataFrame) -> list[str]:
+        return [r[0] for r in valid.select(T.partition_day(F.col("obs_time_utc"))).distinct().collect()]
+
+    def _merge_days(self, spark: SparkSession, days: list[str], epoch: int, merge: Callable[[DataFrame], DataFrame]) -> str | None:
+        """Replace the table's rows of the given days by their merge, through a staging folder.
+
+        A replay finds the staged rows and writes them again. Returns the folder
+        if this run made it; what an interrupted run has staged is left to its owner.
+        """
+        staged = f"{self.out}/_staging/epoch={epoch}"
         made = not files.exists(spark, f"{staged}/_SUCCESS")
         if made:
-            merged = keyed.merge(current.drop("dt"), valid.drop("dt"))
+            merged = merge(self.table(spark).where(F.col("dt").isin(days)).drop("dt"))
             merged.withColumn("dt", T.partition_day(F.col("obs_time_utc"))).write.mode("overwrite").parquet(staged)
         (
             spark.read.parquet(staged)
@@ -125,12 +148,7 @@ class Ingest:
             .partitionBy("dt")
             .parquet(f"{self.out}/table")
         )
-        tags = classified.groupBy("batch_id").agg(F.date_format(F.max("fetched_at"), "yyyyMMdd'T'HHmmss").alias("round_tag"))
-        rows = lake.to_lake_rows(valid.drop("dt"), "batch_id", "seq").join(tags, "batch_id")
-        lake.write_rounds(rows, f"{self.out}/lake", f"{self.out}/_lake_staging/epoch={epoch}")
-        self._commit(spark, epoch)
-        if made:  # what an interrupted run has staged is left to its owner
-            files.remove(spark, staged)
+        return staged if made else None
 
     def _commit(self, spark: SparkSession, epoch: int) -> None:
         spark.createDataFrame([(epoch,)], "epoch bigint").coalesce(1).write.mode("overwrite").json(
@@ -143,7 +161,7 @@ class Ingest:
         if current is None:
             zero = F.lit(0).cast("bigint")
             return rounds.select("batch_id", "started_at", *[zero.alias(c) for c in ("upserted", "modified", "ops", "parquet_files")])
-        applied = keyed.with_predecessor(current.drop("dt"), valid.drop("dt"))
+        applied = keyed.with_predecessor(current.drop("dt"), valid)
         modified = F.size(keyed.changed_columns("old_", keyed.VALUES)) > 0
         counts = applied.groupBy("batch_id").agg(
             F.count_if(~F.col("has_predecessor")).alias("upserted"),
@@ -189,6 +207,60 @@ def observation_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
     return Ingest(out).table(spark).drop("dt")
 
 
+class TopicIngest(Ingest):
+    """Applies messages of the whole-payload topic to a keyed table like that of :class:`Ingest`.
+
+    A key keeps its last message by broker time, partition and offset, whatever
+    micro-batch brings it, so replays and late files change nothing. Messages
+    that are no observation are set aside in ``rejects`` with their position and
+    raw bytes.
+    """
+
+    ORDER = ["timestamp", "partition", "offset"]
+    extra = [schemas.EVENT_MESSAGES[name] for name in ("timestamp", "partition", "offset")]
+
+    def __call__(self, batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        use_utc(spark)
+        if files.exists(spark, f"{self.out}/_commits/{epoch}"):
+            return
+        read = topics.payload_observations(batch).persist()
+        try:
+            invalid = read.where("obs_time_utc is null").select(*self.ORDER, "value")
+            invalid.write.mode("overwrite").parquet(f"{self.out}/rejects/epoch={epoch}")
+            valid = read.where("obs_time_utc is not null")
+            days = self._days(valid)
+            staged = self._merge_days(spark, days, epoch, lambda current: keyed.merge_in_order(current, valid, self.ORDER)) if days else None
+            self._commit(spark, epoch)
+        finally:
+            read.unpersist()
+        if staged:
+            files.remove(spark, staged)
+
+
+def start_topic_ingest(
+    spark: SparkSession,
+    landing: str,
+    store: DataFrame,
+    out: str,
+    trigger_seconds: int | None = 60,
+    max_files: int | None = None,
+) -> StreamingQuery:
+    """Stream the whole-payload topic into the keyed table below ``out``, which starts from ``store``."""
+    sink = TopicIngest(out)
+    sink.initialise(store)
+    messages = landed_stream(spark, landing, "event_messages", max_files)
+    return _trigger(messages.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/_checkpoint"), trigger_seconds).start()
+
+
+def raw_topic_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Run the topic's ingest over all messages; return the final keyed table."""
+    out = run_folder(spark, "topic-ingest")
+    store = spark.read.schema(schemas.OBSERVATION_STORE).parquet(table_path(root, "observation_store"))
+    start_topic_ingest(spark, table_path(root, "event_messages"), store, out, None).awaitTermination()
+    return TopicIngest(out).table(spark).select(*schemas.STORE_COLUMNS)
+
+
 # Compact events to topic weather_data ---------------------------------------
 
 def start_publish(
@@ -197,19 +269,26 @@ def start_publish(
     """Publish one compact event per usable landed response.
 
     With ``kafka_servers`` the events go to the broker, keyless; otherwise
-    they are appended to ``out/messages`` with their ``seq`` and columns.
+    they go to ``out/messages`` with their ``seq`` and columns, where a replayed
+    micro-batch replaces its own. The broker gets each event at least once.
     """
-    events = responses.compact_events(responses.classify(landed_stream(spark, landing, "owm_responses")))
-    value = F.decode(responses.event_value(events), "UTF-8")
-    framed = events.select("*", value.alias("value"))
-    if kafka_servers:
-        writer = framed.select("topic", F.encode("value", "UTF-8").alias("value")).writeStream.format("kafka").option(
-            "kafka.bootstrap.servers", kafka_servers
-        )
-    else:
-        writer = framed.writeStream.format("parquet").option("path", f"{out}/messages")
-    writer = writer.option("checkpointLocation", f"{out}/_checkpoint").outputMode("append")
-    return _trigger(writer, trigger_seconds).start()
+    landings = sinks.Landings(f"{out}/landings")
+
+    def publish(batch: DataFrame, epoch: int) -> None:
+        fresh = landings.fresh(batch, epoch).persist()
+        try:
+            events = responses.compact_events(responses.classify(fresh))
+            framed = events.withColumn("value", F.decode(responses.event_value(events), "UTF-8"))
+            if kafka_servers:
+                sinks.write_messages(framed, out, kafka_servers)
+            else:
+                framed.write.mode("overwrite").parquet(f"{out}/messages/epoch={epoch}")
+            landings.record(fresh, epoch)
+        finally:
+            fresh.unpersist()
+
+    writer = landed_stream(spark, landing, "owm_responses").writeStream.foreachBatch(publish)
+    return _trigger(writer.option("checkpointLocation", f"{out}/_checkpoint"), trigger_seconds).start()
 
 
 def event_publish_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -366,32 +445,55 @@ def event_stream_latest_per_city(spark: SparkSession, root: str) -> DataFrame:
     return result.read(spark)
 
 
-def current_conditions_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The newest valid reading per provider and city, kept as streaming state.
+def start_current_conditions(
+    spark: SparkSession, landing: str, out: str, trigger_seconds: int | None = 60, max_files: int | None = None
+) -> StreamingQuery:
+    """Keep the newest valid reading per provider and city in the result table ``out/conditions``.
 
-    A late reading never replaces a newer observation time: the state keeps
-    the maximum of ``(obs_time_utc, batch_id, seq)``.
+    A late reading never replaces a newer observation time: a pair's row is the
+    one with the greatest ``(obs_time_utc, batch_id, seq)``, of the table and the
+    micro-batch together.
     """
+    use_utc(spark)
+    pair = ["source", "city"]
+    result, landings = sinks.KeyedResult(f"{out}/conditions", pair), sinks.Landings(f"{out}/landings")
+    columns = ["seq", "batch_id", "obs_time_utc", "temp_c", "humidity", "pressure_hpa", "wind_speed_ms", "condition", "ingest_ts"]
+
+    def apply(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        fresh = landings.fresh(batch, epoch).persist()
+        try:
+            rows = normalize.observations(normalize.classify(fresh), "batch_id").select(*pair, *columns, F.lit(1).cast("bigint").alias("readings"))
+            base = result.newest(spark, below=epoch)
+            if base is not None:
+                rows = rows.unionByName(spark.read.parquet(base))
+            newest = F.max_by(F.struct(*columns), F.struct("obs_time_utc", "batch_id", "seq")).alias("_n")
+            result.upsert(rows.groupBy(*pair).agg(newest, F.sum("readings").alias("readings")).select(*pair, "_n.*", "readings"), epoch)
+            landings.record(fresh, epoch)
+        finally:
+            fresh.unpersist()
+
+    writer = landed_stream(spark, landing, "client_records", max_files).writeStream.foreachBatch(apply)
+    return _trigger(writer.option("checkpointLocation", f"{out}/_checkpoint"), trigger_seconds).start()
+
+
+def current_conditions_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Run the stream over all landed records; return the newest valid reading per provider and city."""
     out = run_folder(spark, "current-conditions")
-    landed = landed_stream(spark, table_path(root, "client_records"), "client_records")
-    obs = normalize.observations(normalize.classify(landed), "batch_id")
-    newest = F.struct("seq", "obs_time_utc", "temp_c", "humidity", "pressure_hpa", "wind_speed_ms", "condition", "ingest_ts")
-    agg = obs.groupBy("source", "city").agg(
-        F.max_by(newest, F.struct("obs_time_utc", "batch_id", "seq")).alias("_n"),
-        F.count(F.lit(1)).alias("readings"),
-    )
-    rows = agg.select(
-        F.col("_n.seq").alias("seq"), "source", "city",
-        *[F.col(f"_n.{c}").alias(c) for c in ("obs_time_utc", "temp_c", "humidity", "pressure_hpa", "wind_speed_ms", "condition", "ingest_ts")],
-        "readings",
-    )
-    result, apply = _keyed_result(f"{out}/conditions", ["source", "city"])
-    q = (
-        rows.writeStream.outputMode("update")
-        .foreachBatch(apply)
-        .option("checkpointLocation", f"{out}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return result.read(spark)
+    start_current_conditions(spark, table_path(root, "client_records"), out, None).awaitTermination()
+    columns = ["seq", "source", "city", "obs_time_utc", "temp_c", "humidity", "pressure_hpa", "wind_speed_ms", "condition", "ingest_ts", "readings"]
+    return sinks.KeyedResult(f"{out}/conditions", ["source", "city"]).read(spark).select(*columns)
+
+
+def topic_message_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Stream both topics and set every message aside that does not decode, with the reason and its bytes."""
+    out = run_folder(spark, "topic-rejects")
+    use_utc(spark)
+
+    def apply(batch: DataFrame, epoch: int) -> None:
+        topics.rejects(batch).write.mode("overwrite").parquet(f"{out}/rejects/epoch={epoch}")
+
+    messages = landed_stream(spark, table_path(root, "event_messages"), "event_messages")
+    writer = messages.writeStream.foreachBatch(apply).option("checkpointLocation", f"{out}/_checkpoint")
+    _trigger(writer, None).start().awaitTermination()
+    return spark.read.parquet(f"{out}/rejects").drop("epoch")

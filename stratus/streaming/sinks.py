@@ -13,7 +13,7 @@ import json
 import uuid
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
@@ -21,6 +21,7 @@ from pyspark.sql.types import StringType
 from stratus.functions import files
 from stratus.operators.keyed import join_on_key
 from stratus.operators.versions import VersionedTable
+from stratus.sources.tables import once_per_seq
 
 MESSAGE_SCHEMA = "seq bigint, topic string, value string"
 SNAPSHOT_SCHEMA = "object_key string, body string, request_city string, fetched_at timestamp, seq bigint, slug string"
@@ -104,6 +105,38 @@ def newer_snapshots(batch: DataFrame, current: DataFrame | None) -> DataFrame:
     return j.where(F.col("_cur").isNull() | (F.struct("fetched_at", "seq") > F.col("_cur"))).drop("_cur")
 
 
+class Landings:
+    """The landing numbers that a stream has applied, in a table by landing day.
+
+    A landing's copies are identical, its time included, so only the days of a
+    micro-batch are looked up. What a look-up reads does not grow with the
+    stream's age, and a copy is recognised however late it comes.
+    """
+
+    def __init__(self, path: str):
+        self.path = path
+
+    @staticmethod
+    def _day() -> Column:
+        return F.coalesce(F.date_format("fetched_at", "yyyy-MM-dd"), F.lit("none"))
+
+    def fresh(self, batch: DataFrame, epoch: int) -> DataFrame:
+        """The landings of a micro-batch, once each, that no earlier one has applied."""
+        spark, batch = batch.sparkSession, once_per_seq(batch)
+        days = [r[0] for r in batch.select(self._day()).distinct().collect()]
+        folders = [f for day in days for f in files.matching(spark, f"{self.path}/day={day}")]
+        if not folders:
+            return batch
+        seen = spark.read.schema("seq bigint, day string, epoch bigint").option("basePath", self.path).parquet(*folders)
+        return batch.join(seen.where(F.col("epoch") < epoch).select("seq"), "seq", "left_anti").select(batch.columns)
+
+    def record(self, applied: DataFrame, epoch: int) -> None:
+        """Add the landings of a micro-batch once its results are written; a replay writes the same again."""
+        rows = applied.select("seq", self._day().alias("day"), F.lit(epoch).cast("bigint").alias("epoch"))
+        writer = rows.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("day", "epoch").parquet(self.path)
+
+
 class KeyedResult(VersionedTable):
     """A small result table kept current by a stream: rows replaced by key.
 
