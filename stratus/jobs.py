@@ -426,7 +426,7 @@ def lake_append(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "lake")
     rows = lake.to_lake_rows(valid_observations(spark, root, "batch_id"), "batch_id", "seq")
     tags = round_tags(read(spark, root, "client_records").select("batch_id", "fetched_at"))
-    lake.write_rounds(rows.join(tags, "batch_id"), out, f"{out}/_staging")
+    lake.write_rounds(rows.join(tags, "batch_id"), out)
     return lake.read(spark, out).drop("object_name")
 
 

@@ -6,20 +6,27 @@ day and two-digit hour of the observation time, and times are stored as
 naive UTC. The lake keeps every write: the same reading polled in several
 rounds appears once per round.
 
-Spark names its own output files, so a round is written to a staging folder
-partitioned additionally by the object's final name, and each staged file is
-then moved to its object name. Names are derived from the round, the partition
+Spark names its own output files, so the tasks write a round's objects through
+Arrow's file systems (local and shared folders, HDFS, S3, GCS, Azure), each
+straight under its final name. Names are derived from the round, the partition
 and the first landing in the object: a replay overwrites its own objects, and
 a round that arrives in two pieces gets an object for each.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
+from collections.abc import Callable, Iterator
+from itertools import groupby
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratus import schemas
-from stratus.functions import files
 from stratus.functions import text as X
 from stratus.functions import time as T
 from stratus.operators.keyed import KEY, join_on_key
@@ -68,36 +75,53 @@ def file_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def write_rounds(rows: DataFrame, root: str, staging: str) -> int:
+def _object_writer(root: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Writes rows sorted by ``_key`` as one Parquet object for each key below ``root``; yields the keys."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", re.sub("^file:/*", "/", root)))
+        renames = isinstance(store, (fs.LocalFileSystem, fs.HadoopFileSystem))  # other stores show an object once it is whole
+
+        def write(key: str, rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+            folder, _, name = f"{base}/{key}".rpartition("/")
+            store.create_dir(folder)
+            target = f"{folder}/_{uuid.uuid4().hex}" if renames else f"{folder}/{name}"
+            with store.open_output_stream(target) as out:
+                pq.write_table(pa.Table.from_batches(rows).drop_columns(["_key"]), out)
+            if renames:
+                store.move(target, f"{folder}/{name}")
+            return pa.RecordBatch.from_pydict({"object_name": [key]})
+
+        held, at = [], None
+        for batch in batches:
+            start = 0
+            for key, rows in groupby(batch.column("_key").to_pylist()):
+                if at not in (None, key):
+                    yield write(at, held)
+                    held = []
+                count = sum(1 for _ in rows)
+                held.append(batch.slice(start, count))
+                at, start = key, start + count
+        if held:
+            yield write(at, held)
+
+    return run
+
+
+def write_rounds(rows: DataFrame, root: str) -> int:
     """Append lake rows of one or more polling rounds; returns the objects written.
 
     ``rows`` are lake rows (see :func:`to_lake_rows`) carrying ``batch_id``,
     ``round_tag`` and ``seq``. All rows of one round and partition are hashed
-    to the same task, so each becomes exactly one file, whatever the session's
-    limit of records per file; the task sorts its rows by partition, so it
-    keeps one file open at a time. ``staging`` must be a fresh folder; it is
-    removed once every object is in place.
+    to the same task, so each becomes exactly one object. A repeated task
+    writes the same objects again, and readers never see half of one.
     """
-    spark = rows.sparkSession
     piece = Window.partitionBy("batch_id", *PARTITIONS)
-    (
-        rows.repartition(file_tasks(spark), "batch_id", *PARTITIONS)
-        .withColumn("_object", object_name(F.col("batch_id"), F.col("round_tag"), F.min("seq").over(piece)))
-        .select(*FILE_COLUMNS, *PARTITIONS, "_object")
-        .write.mode("overwrite")
-        .option("maxRecordsPerFile", 0)
-        .partitionBy(*PARTITIONS, "_object")
-        .parquet(staging)
-    )
-    staged = files.matching(spark, f"{staging}/source=*/dt=*/hour=*/_object=*/*.parquet")
-    moves = []
-    for path in staged:
-        # .../source=S/dt=D/hour=H/_object=<name>/part-*.parquet
-        source, dt, hour, name = path.split("/")[-5:-1]
-        moves.append((path, f"{root}/weather/{source}/{dt}/{hour}/{name.split('=', 1)[1]}"))
-    files.replace_all(spark, moves)
-    files.remove(spark, staging)
-    return len(staged)
+    name = object_name(F.col("batch_id"), F.col("round_tag"), F.min("seq").over(piece))
+    placed = rows.repartition(file_tasks(rows.sparkSession), "batch_id", *PARTITIONS).select(*FILE_COLUMNS, *PARTITIONS, name.alias("_name"))
+    keyed_rows = placed.select(*FILE_COLUMNS, object_key(*(F.col(c) for c in PARTITIONS), F.col("_name")).alias("_key"))
+    written = keyed_rows.sortWithinPartitions("_key").mapInArrow(_object_writer(root), "object_name string")
+    return written.agg(F.count("object_name")).first()[0]
 
 
 def read(spark: SparkSession, root: str) -> DataFrame:

@@ -122,7 +122,7 @@ class Ingest:
         staged = self._merge_days(spark, days, epoch, lambda current: keyed.merge(current, valid))
         tags = classified.groupBy("batch_id").agg(F.date_format(F.max("fetched_at"), "yyyyMMdd'T'HHmmss").alias("round_tag"))
         rows = lake.to_lake_rows(valid, "batch_id", "seq").join(tags, "batch_id")
-        lake.write_rounds(rows, f"{self.out}/lake", f"{self.out}/_lake_staging/epoch={epoch}")
+        lake.write_rounds(rows, f"{self.out}/lake")
         return staged
 
     @staticmethod

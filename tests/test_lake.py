@@ -13,7 +13,7 @@ def test_round_objects_and_replay(spark, data_dir, scratch):
     rows = lake.to_lake_rows(jobs.valid_observations(spark, root, "batch_id"), "batch_id", "seq")
     tags = jobs.round_tags(jobs.read(spark, root, "client_records").select("batch_id", "fetched_at"))
     tagged = rows.join(tags, "batch_id")
-    written = lake.write_rounds(tagged, scratch, f"{scratch}/_stage1")
+    written = lake.write_rounds(tagged, scratch)
     expected = tagged.select("batch_id", "source", "dt", "hour").distinct().count()
     assert written == expected
     back = lake.read(spark, scratch)
@@ -22,9 +22,10 @@ def test_round_objects_and_replay(spark, data_dir, scratch):
     assert len(names) == expected
     assert all(F is not None and n.startswith("weather/source=") and "/batch_" in n and n.endswith(".parquet") for n in names)
     assert back.select("dt", "hour").where(F.length("hour") != 2).count() == 0
-    lake.write_rounds(tagged, scratch, f"{scratch}/_stage2")
+    lake.write_rounds(tagged, scratch)
     assert lake.read(spark, scratch).count() == rows.count()
-    assert not os.path.exists(f"{scratch}/_stage1")
+    folders = [files for _, _, files in os.walk(scratch) if files]
+    assert sum(map(len, folders)) == expected  # nothing half written or left over
 
 
 def test_day_slice_prunes_folders(spark, data_dir, scratch):

@@ -49,7 +49,7 @@ def test_lake_keeps_a_round_that_arrives_in_two_pieces(spark, data_dir, scratch)
     spark.conf.set("spark.sql.files.maxRecordsPerFile", 10)
     try:
         for half in (0, 1, 1):  # the second piece is replayed
-            lake.write_rounds(rows.where(F.col("seq") % 2 == half).withColumn("batch_id", F.lit(1)), scratch, f"{scratch}/_stage")
+            lake.write_rounds(rows.where(F.col("seq") % 2 == half).withColumn("batch_id", F.lit(1)), scratch)
     finally:
         spark.conf.unset("spark.sql.files.maxRecordsPerFile")
     assert lake.read(spark, scratch).count() == rows.count()
