@@ -352,6 +352,11 @@ def temperature_forecast_24h(spark: SparkSession, root: str, cut: dt.datetime =
     return hours
 
 
+def unified_city_history(spark: SparkSession, root: str) -> DataFrame:
+    """The merged keyed table as one history per provider and requested city, whatever the provider calls the city."""
+    return weather.unified_history(keyed_table_merge(spark, root), readings(spark, root, "request_city"))
+
+
 def _applied(spark: SparkSession, root: str) -> DataFrame:
     return keyed.with_predecessor(_store(spark, root), valid_observations(spark, root, "batch_id"))
 
@@ -495,6 +500,16 @@ def store_lake_backfill(spark: SparkSession, root: str, lake_root: str | None =
     return rows
 
 
+def lake_field_backfill(spark: SparkSession, root: str, lake_path: str | None = None) -> DataFrame:
+    """Rewrite the lake at ``lake_path`` with the fields that its schema had dropped, read from the responses it keeps.
+
+    A lake not there yet starts from the landed copy. The old lake is what
+    readers see until the new one is complete; a repeated run changes nothing.
+    """
+    table = lake.extended(lake_path or f"{run_folder(spark, 'extended-lake')}/lake")
+    return table.update(spark, lambda rows: lake.with_response_fields(_lake_rows(spark, root) if rows is None else rows))
+
+
 # Landed responses -----------------------------------------------------------
 
 def _responses(spark: SparkSession, root: str) -> DataFrame:

@@ -27,9 +27,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratus import schemas
+from stratus.functions import json as J
 from stratus.functions import text as X
 from stratus.functions import time as T
 from stratus.operators.keyed import KEY, join_on_key
+from stratus.operators.versions import VersionedTable
 
 PARTITIONS = list(schemas.LAKE_PARTITIONS)
 FILE_COLUMNS = [f.name for f in schemas.LAKE_FILE.fields]
@@ -214,3 +216,30 @@ def write_partitions(rows: DataFrame, path: str, mode: str = "append") -> None:
         .partitionBy(*PARTITIONS)
         .parquet(f"{path}/weather")
     )
+
+
+def extended(path: str) -> VersionedTable:
+    """The lake at ``path`` whose rows also have the response's own fields, replaced as a whole version."""
+    return VersionedTable(path, schemas.EXTENDED_LAKE, schemas.LAKE_PARTITIONS)
+
+
+def with_response_fields(rows: DataFrame) -> DataFrame:
+    """Lake rows with the fields of :data:`stratus.schemas.RESPONSE_FIELDS` read anew from ``raw``.
+
+    Every row stays, and its other columns too. A field is null where the
+    response lacks it or has another JSON type there, as are all of them where
+    ``raw`` is no JSON object. ``alerts`` has one entry for each element of the
+    response's list, whatever that element is. Rows are first brought to the
+    task that writes their partition, so that only ``raw`` is shuffled and not
+    its fields besides.
+    """
+    placed = rows.select(*LAKE_COLUMNS).repartition(file_tasks(rows.sparkSession), *PARTITIONS)
+    response = F.col("_response")
+    alert = lambda x: F.struct(J.text_or_null(x, "$.level").alias("level"), J.text_or_null(x, "$.note").alias("note"))
+    alerts = F.when(J.is_array(J.field_kind(response, "$.alerts")), F.try_variant_get(response, "$.alerts", "array<variant>"))
+    return J.with_parsed(placed, "raw", "_response").select(
+        *LAKE_COLUMNS,
+        *(J.number_or_null(response, f"$.now.{name}").alias(name) for name in ("gust", "cloud_pct", "uv", "vis_km")),
+        J.text_or_null(response, "$.meta.station").alias("station"),
+        F.transform(alerts, alert).alias("alerts"),
+    )

@@ -18,6 +18,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from stratus.functions import files
 
@@ -31,12 +32,24 @@ def _number(folder: str) -> int:
 
 
 class VersionedTable:
-    """The table at ``path``. Only a missing folder counts as no table; any other error is raised."""
+    """The table at ``path``. Only a missing folder counts as no table; any other error is raised.
 
-    def __init__(self, path: str):
+    With ``partitions``, every version is laid out by these columns. With
+    ``schema``, versions are read by it: columns that came later are null in
+    older versions, and partition values keep their type.
+    """
+
+    def __init__(self, path: str, schema: StructType | None = None, partitions: tuple[str, ...] = ()):
         self.path = path.rstrip("/")
+        self.schema = schema
+        self.partitions = partitions
         self.own: set[int] = set()
 
+    def _open(self, spark: SparkSession, version: str) -> DataFrame:
+        if self.schema is None:
+            return spark.read.parquet(version)
+        return spark.read.schema(self.schema).parquet(version).select(self.schema.names)
+
     def newest(self, spark: SparkSession, below: int | None = None) -> str | None:
         """The folder of the newest complete version, of those numbered ``below`` if given."""
         done = [_number(p.rpartition("/")[0]) for p in files.matching(spark, f"{self.path}/v=*/_SUCCESS")]
@@ -45,7 +58,7 @@ class VersionedTable:
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         version = self.newest(spark)
-        return spark.read.parquet(version) if version else None
+        return self._open(spark, version) if version else None
 
     def replace(self, df: DataFrame, base: str | None) -> DataFrame:
         """Write ``df``, made from the version in folder ``base`` (None: from no table), as the next one and return it.
@@ -57,19 +70,19 @@ class VersionedTable:
         spark = df.sparkSession
         number = _number(base) + 1 if base else 0
         prepared, version = f"{self.path}/_new-{uuid.uuid4().hex}", f"{self.path}/v={number}"
-        df.write.parquet(prepared)
+        df.write.partitionBy(*self.partitions).parquet(prepared)
         if not files.claim(spark, prepared, version):
             files.remove(spark, prepared)
             raise Outdated(version)
         self.own.add(number)
-        return spark.read.parquet(version)
+        return self._open(spark, version)
 
     def update(self, spark: SparkSession, change: Callable[[DataFrame | None], DataFrame], attempts: int = 100) -> DataFrame:
         """Replace the table by ``change`` of it, anew from the newest version whenever another writer was faster."""
         for attempt in range(attempts):
             base = self.newest(spark)
             try:
-                return self.replace(change(spark.read.parquet(base) if base else None), base)
+                return self.replace(change(self._open(spark, base) if base else None), base)
             except Outdated:
                 time.sleep(random.uniform(0, 0.1 * min(attempt + 1, 20)))
         raise Outdated(f"{self.path}: {attempts} attempts")

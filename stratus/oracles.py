@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_SHARED = {"valid_observations": "_valid_observations.sql", "store_current": "_store_current.sql"}
+_SHARED = {"merged_table": "keyed_table_merge.sql", "valid_observations": "_valid_observations.sql", "store_current": "_store_current.sql"}
 
 
 def _text(name: str) -> str:

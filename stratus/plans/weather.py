@@ -244,3 +244,30 @@ def temperature_quantiles(store: DataFrame, zone: str = T.DEFAULT_ZONE, accuracy
         "source", "city", "local_day", "readings",
         F.col("_q")[0].alias("median_temp"), F.col("_q")[1].alias("p90_temp"),
     )
+
+
+def requested_names(obs: DataFrame) -> DataFrame:
+    """``source, city, request_city``: the request that most often brought each spelling, of equals the first name."""
+    counts = obs.where(F.col("city").isNotNull()).groupBy("source", "city", "request_city").agg(F.count(F.lit(1)).alias("n"))
+    first = F.min(F.struct(-F.col("n"), "request_city"))
+    return counts.groupBy("source", "city").agg(first["request_city"].alias("request_city"))
+
+
+def unified_history(store: DataFrame, obs: DataFrame) -> DataFrame:
+    """One history per provider and requested city from the keys over which its spellings scatter the readings.
+
+    ``obs`` are valid observations with the ``request_city`` they were asked
+    for. A spelling that none of them has stands for itself. Of several rows of
+    one observation time the latest written is kept; ``spellings`` and ``merged``
+    tell what it stands for. Rows without a city belong to no history.
+    """
+    values = ("temp_c", "humidity", "pressure_hpa", "wind_speed_ms", "condition")
+    rows = store.where(F.col("city").isNotNull()).select("source", "city", "obs_time_utc", "ingest_ts", *values)
+    named = rows.join(requested_names(obs), ["source", "city"], "left").withColumn("request_city", F.coalesce("request_city", "city"))
+    history = named.groupBy("source", "request_city", "obs_time_utc").agg(
+        F.max(F.struct("ingest_ts", "city", *values)).alias("_last"),
+        F.array_sort(F.collect_set("city")).alias("spellings"),
+        F.count(F.lit(1)).alias("merged"),
+    )
+    kept = (F.col(f"_last.{c}") for c in ("city", *values, "ingest_ts"))
+    return history.select("source", "request_city", "obs_time_utc", *kept, "spellings", "merged")

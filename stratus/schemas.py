@@ -7,6 +7,7 @@ another tool with drifting types fails loudly instead of changing a column.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     BooleanType,
     DoubleType,
@@ -97,6 +98,12 @@ LAKE = StructType(
     [StructField("source", StringType(), True)] + LAKE_FILE.fields
     + [StructField("dt", StringType(), True), StructField("hour", StringType(), True)]
 )
+# Fields of the provider's whole response that the lake has only since they were backfilled.
+RESPONSE_FIELDS = StructType(
+    struct("gust double, cloud_pct double, uv double, vis_km double, station string").fields
+    + [StructField("alerts", ArrayType(struct("level string, note string")), True)]
+)
+EXTENDED_LAKE = StructType(LAKE.fields + RESPONSE_FIELDS.fields)
 LAKE_ROWS = StructType(LAKE.fields + [StructField("object_name", StringType(), True)])
 EVENT_MESSAGES = struct(
     "topic string, partition int, offset bigint, timestamp timestamp, value binary"
