@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pyspark.sql.window import Window
 
-from stratus.llm.tables import WORD, text_or_empty, written
+from stratus.llm.tables import WORD, text_or_empty, with_row_key, written
 
 #: Weights given to the sources in order, repeating.
 WEIGHTS = (5, 2, 1)
@@ -78,17 +78,18 @@ def mix(df: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPI
     Per row: `id_col`, `size` in words (0 for null), its source's `source_size`
     and `target`, `copies` (0 to `most`) and `taken` = size * copies. A source
     misses its target by half its last open document at most. Draws come from
-    the ids, so reruns agree. Null is a source like others.
+    the ids, or from the rows' places in their files where ids are null or
+    repeated, so reruns agree. Null is a source like others.
     """
-    read = df.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), F.regexp_count(text_or_empty(text_col), F.lit(WORD)).cast("long").alias("size"))
+    df, key = with_row_key(df, id_col)
+    read = df.select(F.col(id_col).alias("id"), F.col(key).alias("key"), F.col(source_col).cast("string").alias("source"), F.regexp_count(text_or_empty(text_col), F.lit(WORD)).cast("long").alias("size"))
     sizes = written(read, "sizes")
     per = targets(sizes, weights, most).withColumnRenamed("source", "named")
     rows = sizes.join(per, F.col("source").eqNullSafe(F.col("named")), "left").drop("named")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    rows = rows.withColumns({"whole": F.floor(rate), "share": rate - F.floor(rate), "groups": F.ceil(F.col("rows") / GROUP)}).withColumn("bucket", F.pmod(F.xxhash64("id"), F.col("groups")))
+    rows = rows.withColumns({"whole": F.floor(rate), "share": rate - F.floor(rate), "groups": F.ceil(F.col("rows") / GROUP)}).withColumn("bucket", F.pmod(F.xxhash64("key"), F.col("groups")))
 
-    id_type = sizes.schema["id"].dataType
-    schema = StructType([StructField("id", id_type), StructField("source", StringType()), *(StructField(c, LongType()) for c in ("size", "source_size", "whole", "groups", "bucket", "copies"))])
+    schema = StructType([sizes.schema["id"], sizes.schema["key"], StructField("source", StringType()), *(StructField(c, LongType()) for c in ("size", "source_size", "whole", "groups", "bucket", "copies"))])
     schema = schema.add("target", "double").add("share", "double")
 
     def reduce(last: bool):
@@ -107,7 +108,7 @@ def mix(df: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPI
     decided, level = [], 0
     while True:
         last = most_groups <= 1
-        draw = F.pmod(F.xxhash64("id", F.lit(level)), F.lit(1 << 40)) / float(1 << 40)
+        draw = F.pmod(F.xxhash64("key", F.lit(level)), F.lit(1 << 40)) / float(1 << 40)
         rows = written(rows.withColumn("draw", draw).groupBy("source", "bucket").applyInPandas(reduce(last), schema), "rounded")
         decided.append(rows.where("copies is not null"))
         if last:

@@ -117,7 +117,7 @@ def remove_repeated(df: DataFrame, window: int = 35, id_col: str = "doc_id", tex
     """
     id_type = df.schema[id_col].dataType
     rows = df.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).withColumn("key", F.xxhash64("id", "text"))
-    found = repeated_windows(rows.select("key", "text"), window).groupBy("key").agg(F.collect_list(F.struct("first", "count")).alias("found"))
+    found = repeated_windows(rows.select("key", "text"), window).groupBy("key").agg(F.collect_set(F.struct("first", "count")).alias("found"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:

@@ -30,6 +30,9 @@ LEAST_ASSIGNED = 6
 #: Code points between two parts of one credential at most.
 SCOPE = 200
 
+#: Matches whose spans are gathered in one list before lists are joined.
+STRETCH = 256
+
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -42,7 +45,7 @@ def _found(text: Column, pattern: str, kind: int, value_group: int | None = None
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group)) if value_group else matches
     steps = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), matches.alias("match"), values.alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
+    none = F.array().cast(_SPANS)
 
     def step(done: Column, x: Column) -> Column:
         begin = done["at"] + F.length(x["gap"])
@@ -51,7 +54,23 @@ def _found(text: Column, pattern: str, kind: int, value_group: int | None = None
         fails = x["match"].isNull() | (F.length(x["value"]) < LEAST_ASSIGNED if value_group else F.lit(False))
         return F.struct(end.alias("at"), F.when(fails, done["spans"]).otherwise(F.concat(done["spans"], span)).alias("spans"))
 
-    return F.when(text.rlike(pattern), F.aggregate(steps, start, step)["spans"]).otherwise(F.array().cast(_SPANS))
+    def stretch(steps: Column):
+        """Adding to a list copies it, so spans are gathered in short lists."""
+
+        def run(done: Column, i: Column) -> Column:
+            start = F.struct(done["last"]["at"].alias("at"), none.alias("spans"))
+            last = F.aggregate(F.slice(steps, i * STRETCH + 1, F.lit(STRETCH)), start, step)
+            return F.struct(last.alias("last"), F.concat(done["lists"], F.array(done["last"]["spans"])).alias("lists"))
+
+        return run
+
+    def spans(steps: Column) -> Column:
+        start = F.struct(F.struct(F.lit(0).alias("at"), none.alias("spans")).alias("last"), F.array().cast(f"array<{_SPANS}>").alias("lists"))
+        numbers = F.sequence(F.lit(0), F.floor((F.size(steps) - 1) / STRETCH).cast("int"))
+        return F.aggregate(numbers, start, stretch(steps), lambda done: F.flatten(F.concat(done["lists"], F.array(done["last"]["spans"]))))
+
+    # as the only element of an array, the steps are found once and not anew for each use
+    return F.when(text.rlike(pattern), F.get(F.transform(F.array(steps), spans), F.lit(0))).otherwise(none)
 
 
 def _listed(spans: Column) -> Column:
