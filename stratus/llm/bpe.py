@@ -18,6 +18,8 @@ from itertools import islice
 
 import regex
 
+from stratus.llm.memos import droppable
+
 #: Splits a text into the pieces that are encoded one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -119,6 +121,7 @@ class Vocabulary:
                 j += 1
 
 
+@droppable
 @lru_cache(maxsize=2)
 def rank_file(content: bytes) -> Vocabulary:
     """A vocabulary of lines ``base64(token) rank``; neighbours merge by the rank of their union."""
@@ -133,6 +136,7 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+@droppable
 @lru_cache(maxsize=2)
 def merges_file(content: bytes) -> Vocabulary:
     """A vocabulary of a JSON tokenizer file with a byte-level BPE model; neighbours merge by the listed merges."""

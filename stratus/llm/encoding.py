@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from stratus.llm import bpe
+from stratus.llm.memos import droppable
 
 
+@droppable
 @lru_cache(maxsize=2)
 def _transducer(ranks: bytes) -> bpe.Transducer:
     return bpe.Transducer(bpe.rank_file(ranks))
 
 
+@droppable
 @lru_cache(maxsize=2)
 def _prefix_table(tokenizer: bytes) -> bpe.PrefixTable:
     return bpe.PrefixTable(bpe.merges_file(tokenizer))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
+from stratus.llm.memos import make_room
 from stratus.llm.tables import written
 
 #: Hashed dimensions of the n-gram vectors.
@@ -164,6 +165,7 @@ def identify(df: DataFrame, model: Centroids, least_cosine: float = 0.1, id_col:
     sent = df.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        make_room()
         model = sent.value
         for whole in batches:
             for start in range(0, len(whole), 256):

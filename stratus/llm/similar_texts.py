@@ -27,6 +27,7 @@ from pyspark.sql.window import Window
 
 from stratus.llm import words
 from stratus.llm.graph import components
+from stratus.llm.memos import make_room
 from stratus.llm.tables import small, written
 
 #: Rounds that link texts to hubs before all pairs that are left are compared: one at least, and at most so many.
@@ -80,6 +81,7 @@ def _sets(n: int):
     """Each text's set by name, size and sketch; at the end of a batch, the n-grams that several of its texts have."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        make_room()
         for b in batches:
             found = [grams(t.as_py(), n) for t in b.column("text")]
             names = [set_name(f) if len(f) else None for f in found]
