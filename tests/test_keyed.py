@@ -95,3 +95,23 @@ def test_merge_of_whole_tables_is_idempotent(spark, data_dir):
     keys = once.groupBy(*keyed.KEY).count().where(F.col("count") > 1)
     store_dups = jobs.store_duplicate_keys(spark, root).count()
     assert keys.count() <= store_dups
+
+
+def test_a_merge_of_few_keys_does_not_shuffle_the_table(spark, monkeypatch):
+    store = spark.createDataFrame([
+        store_row("A", 20.0, 1, "old note"), store_row("A", 21.0, 5, "latest note"), store_row(None, 19.0, 1, "null city"),
+        store_row("B", 18.0, 1, "dup"), store_row("B", 18.0, 1, "dup"),
+    ], schemas.OBSERVATION_STORE)
+    updates = spark.createDataFrame([update_row("A", 25.0, 1, 9), update_row(None, 11.0, 1, 3), update_row("C", 15.0, 1, 4)], UPDATE_SCHEMA)
+    rows = lambda df: sorted(map(tuple, df.collect()), key=repr)
+    expected = rows(keyed.merge(store, updates))
+    assert rows(keyed.merge_few(store, updates)) == expected
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the table were large
+    try:
+        near, far = keyed.split(store, updates)
+        assert "SortMergeJoin" not in far._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert (near.count(), far.count()) == (3, 2)
+    monkeypatch.setattr(keyed, "BROADCAST_KEYS", 1)
+    assert rows(keyed.merge_few(store, updates)) == expected
