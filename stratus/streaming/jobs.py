@@ -200,10 +200,14 @@ def start_ingest(
 
 
 def observation_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Run the ingest stream over all landed records; return the final keyed table."""
+    """Run the ingest stream over all landed records; return the final keyed table.
+
+    What has landed is one micro-batch: the cost of one is mostly the same
+    whatever its size, and a round that is spread over files stays whole.
+    """
     out = run_folder(spark, "ingest")
     store = spark.read.schema(schemas.OBSERVATION_STORE).parquet(table_path(root, "observation_store"))
-    start_ingest(spark, table_path(root, "client_records"), store, out, None).awaitTermination()
+    start_ingest(spark, table_path(root, "client_records"), store, out, None, max_files=None).awaitTermination()
     return Ingest(out).table(spark).drop("dt")
 
 

@@ -1,6 +1,7 @@
 """Streams reach the same result as their batch forms, also across a restart."""
 
 import shutil
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -51,3 +52,12 @@ def test_snapshot_stream_equals_run_once(spark, data_dir):
     cont = streams.snapshot_stream_continuous(spark, root)
     once = jobs.city_snapshot_run_once(spark, root)
     assert cont.exceptAll(once).count() == 0 and once.exceptAll(cont).count() == 0
+
+
+def test_ingest_of_a_backlog_does_not_depend_on_its_files(spark, data_dir, scratch):
+    landed = jobs.read(spark, f"{data_dir}/sf0.001", "client_records")
+    for odd in (1, 0):  # the later of two rounds is often in the file that landed first
+        landed.where(F.col("batch_id") % 2 == odd).coalesce(1).write.mode("append").parquet(f"{scratch}/client_records.parquet")
+    jobs.read(spark, f"{data_dir}/sf0.001", "observation_store").write.parquet(f"{scratch}/observation_store.parquet")
+    table = streams.observation_ingest_stream(spark, scratch)
+    assert Counter(map(str, table.collect())) == Counter(map(str, jobs.keyed_table_merge(spark, scratch).select(table.columns).collect()))
