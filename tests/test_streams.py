@@ -56,8 +56,10 @@ def test_snapshot_stream_equals_run_once(spark, data_dir):
 
 def test_ingest_of_a_backlog_does_not_depend_on_its_files(spark, data_dir, scratch):
     landed = jobs.read(spark, f"{data_dir}/sf0.001", "client_records")
-    for odd in (1, 0):  # the later of two rounds is often in the file that landed first
-        landed.where(F.col("batch_id") % 2 == odd).coalesce(1).write.mode("append").parquet(f"{scratch}/client_records.parquet")
+    # made up for the test: every record is polled again a round later, and these later polls are in the file that landed first
+    again = {"seq": -F.col("seq"), "batch_id": F.col("batch_id") + 1, "fetched_at": F.col("fetched_at") + F.expr("interval 5 minutes")}
+    for polls in (landed.withColumns(again), landed):
+        polls.coalesce(1).write.mode("append").parquet(f"{scratch}/client_records.parquet")
     jobs.read(spark, f"{data_dir}/sf0.001", "observation_store").write.parquet(f"{scratch}/observation_store.parquet")
     table = streams.observation_ingest_stream(spark, scratch)
     assert Counter(map(str, table.collect())) == Counter(map(str, jobs.keyed_table_merge(spark, scratch).select(table.columns).collect()))
